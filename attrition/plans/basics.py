@@ -69,3 +69,25 @@ def feature_roles_local(spark: SparkSession, base_dir: str) -> DataFrame:
         schema="column_name string, role string, position int, positive_value string, fill_missing string",
         spark=spark,
     )
+
+
+# SQL statements of what these queries return, for checking them with DuckDB.
+
+PROJECT_COLUMNS_SQL = "SELECT customerID, Contract, tenure FROM subscriber_rows"
+
+FILTER_ROWS_SQL = """
+SELECT source_file, line_no, customerID, Contract FROM subscriber_rows WHERE Contract = 'Month-to-month'
+"""
+
+PREVIEW_ROWS_SQL = "SELECT * FROM generated_customers ORDER BY id LIMIT 5"
+
+ROW_COUNT_SQL = """
+SELECT count(*)::BIGINT AS rows,
+       (count(*) FILTER (WHERE Churn = 'Yes'))::BIGINT AS churn_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT source_file, line_no FROM subscriber_rows))::BIGINT AS distinct_lines
+FROM subscriber_rows
+"""
+
+RANGE_SCAN_SQL = "SELECT (row_number() OVER () - 1)::BIGINT AS id FROM generated_customers"
+
+LOCAL_TABLE_SQL = "SELECT column_name, role, position, positive_value, fill_missing FROM feature_roles"

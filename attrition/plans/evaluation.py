@@ -55,3 +55,40 @@ def metrics_report_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def metrics_report_generated(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics_report(_metrics(spark, base_dir), "generated")
+
+
+# SQL statements of the rule's metrics, for checking them with DuckDB.
+
+_COUNTS_SQL = """
+WITH p AS (
+  SELECT (CASE WHEN Churn = 'Yes' THEN 1 ELSE 0 END) AS y,
+         (CASE WHEN Contract = 'Month-to-month' AND tenure < 24 THEN 1 ELSE 0 END) AS p
+  FROM generated_customers),
+c AS (
+  SELECT (count(*) FILTER (WHERE y = 0 AND p = 0))::BIGINT AS tn,
+         (count(*) FILTER (WHERE y = 0 AND p = 1))::BIGINT AS fp,
+         (count(*) FILTER (WHERE y = 1 AND p = 0))::BIGINT AS fn,
+         (count(*) FILTER (WHERE y = 1 AND p = 1))::BIGINT AS tp
+  FROM p),
+m AS (
+  SELECT *,
+    CASE WHEN tp + tn + fp + fn > 0 THEN (tp + tn)::DOUBLE / (tp + tn + fp + fn) END AS accuracy,
+    CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) ELSE 0e0 END AS precision,
+    CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) ELSE 0e0 END AS recall,
+    CASE WHEN 2 * tp + fp + fn > 0 THEN 2e0 * tp / (2 * tp + fp + fn) ELSE 0e0 END AS f1
+  FROM c)"""
+
+CONFUSION_MATRIX_SQL = _COUNTS_SQL + "\nSELECT tn, fp, fn, tp FROM m"
+ACCURACY_SQL = _COUNTS_SQL + "\nSELECT accuracy FROM m"
+PRECISION_SQL = _COUNTS_SQL + "\nSELECT precision FROM m"
+RECALL_SQL = _COUNTS_SQL + "\nSELECT recall FROM m"
+F1_SCORE_SQL = _COUNTS_SQL + "\nSELECT f1 FROM m"
+METRICS_REPORT_SQL = _COUNTS_SQL + """
+SELECT 'Accuracy' AS Metric, accuracy AS Value FROM m UNION ALL
+SELECT 'Precision', precision FROM m UNION ALL
+SELECT 'Recall', recall FROM m UNION ALL
+SELECT 'F1 Score', f1 FROM m UNION ALL
+SELECT 'TP', tp::DOUBLE FROM m UNION ALL
+SELECT 'TN', tn::DOUBLE FROM m UNION ALL
+SELECT 'FP', fp::DOUBLE FROM m UNION ALL
+SELECT 'FN', fn::DOUBLE FROM m"""

@@ -118,3 +118,84 @@ def feature_cross(spark: SparkSession, base_dir: str) -> DataFrame:
     return _lines(spark, base_dir, "Contract", "PaymentMethod").select(
         *LINE_KEY, cross("Contract", "PaymentMethod").alias("cross")
     )
+
+
+# SQL statements of what these queries return, for checking them with DuckDB
+# over the same tables.
+
+_NUMBER_SQL = (
+    "CASE WHEN trim(TotalCharges, ' ') = 'NaN' THEN 'NaN'::DOUBLE "
+    "WHEN regexp_full_match(trim(TotalCharges, ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    "THEN TRY_CAST(trim(TotalCharges, ' ') AS DOUBLE) END"
+)
+
+CAST_NUMERIC_SQL = f"""
+SELECT DISTINCT source_file, line_no, TotalCharges, {_NUMBER_SQL} AS total_charges
+FROM subscriber_rows
+"""
+
+BINARY_LABEL_SQL = """
+SELECT DISTINCT source_file, line_no, Churn, (CASE WHEN Churn = 'Yes' THEN 1 ELSE 0 END)::INTEGER AS label
+FROM subscriber_rows
+"""
+
+IMPUTE_MEDIAN_EXACT_SQL = f"""
+WITH v AS (SELECT source_file, line_no, {_NUMBER_SQL} AS t FROM subscriber_rows),
+m AS (SELECT quantile_disc(t, 0.5) AS med FROM v WHERE t IS NOT NULL AND NOT isnan(t))
+SELECT DISTINCT source_file, line_no,
+       CASE WHEN t IS NULL OR isnan(t) THEN m.med ELSE t END AS TotalCharges_imputed
+FROM v, m
+"""
+
+
+def _long_categories_sql(columns) -> str:
+    return " UNION ALL ".join(
+        f"SELECT source_file, line_no, '{c}' AS column_name, {c} AS level FROM subscriber_rows" for c in columns
+    )
+
+
+def _vocabulary_sql(columns) -> str:
+    return f"""
+long AS ({_long_categories_sql(columns)}),
+freq AS (SELECT column_name, level, count(*) AS frequency FROM long GROUP BY ALL),
+lv AS (
+  SELECT column_name, level, frequency,
+         (row_number() OVER (PARTITION BY column_name ORDER BY frequency DESC, level ASC) - 1)::INTEGER AS level_index
+  FROM freq WHERE level IS NOT NULL),
+k AS (SELECT column_name, count(*)::INTEGER AS k FROM lv GROUP BY ALL)"""
+
+
+STRING_INDEX_SQL = f"""
+WITH {_vocabulary_sql(tables.EXTRACT_CATEGORICAL)}
+SELECT column_name, level, frequency::BIGINT AS frequency, level_index FROM lv
+UNION ALL
+SELECT k.column_name, NULL AS level, coalesce(f.frequency, 0)::BIGINT AS frequency, k.k AS level_index
+FROM k LEFT JOIN (SELECT column_name, frequency FROM freq WHERE level IS NULL) f USING (column_name)
+"""
+
+ONE_HOT_ENCODE_SQL = f"""
+WITH {_vocabulary_sql(tables.EXTRACT_CATEGORICAL)},
+lines AS (SELECT DISTINCT source_file, line_no, column_name, level FROM long)
+SELECT l.source_file, l.line_no, l.column_name, k.k AS width, lv.level_index AS hot_slot
+FROM lines l JOIN k USING (column_name)
+LEFT JOIN lv ON lv.column_name = l.column_name AND lv.level = l.level
+"""
+
+TRAIN_TEST_SPLIT_SQL = """
+SELECT DISTINCT source_file, line_no,
+  CASE WHEN ((('0x' || substr(md5('1234:split:' || source_file || ':' || line_no::VARCHAR), 1, 8))::BIGINT)::DOUBLE + 0.5)
+            / 4294967296.0 < 0.8 THEN 'train' ELSE 'test' END AS split
+FROM subscriber_rows
+"""
+
+TENURE_BINNING_SQL = """
+SELECT DISTINCT source_file, line_no, tenure,
+  (CASE WHEN tenure >= 72 THEN 4 WHEN tenure >= 48 THEN 3 WHEN tenure >= 24 THEN 2
+        WHEN tenure >= 12 THEN 1 WHEN tenure >= 0 THEN 0 END)::INTEGER AS tenure_band
+FROM subscriber_rows
+"""
+
+FEATURE_CROSS_SQL = """
+SELECT DISTINCT source_file, line_no, Contract || '|' || PaymentMethod AS "cross"
+FROM subscriber_rows
+"""

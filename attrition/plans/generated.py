@@ -81,3 +81,36 @@ def gen_logistic_label(spark: SparkSession, base_dir: str, seed: int = DEFAULT_S
 def inject_missing_totals(spark: SparkSession, base_dir: str, k: int = DEFAULT_MISSING, seed: int = DEFAULT_SEED) -> DataFrame:
     src = tables.generated_customers(spark, base_dir).select("id", "TotalCharges")
     return inject_missing(src, "TotalCharges", k, seed).select("id", "TotalCharges", "blanked")
+
+
+# SQL statements of the keyed draws, for checking them with DuckDB.
+
+
+def _u_sql(tag: str, seed: int = DEFAULT_SEED) -> str:
+    return (
+        f"(((('0x' || substr(md5('{seed}:{tag}:' || id::VARCHAR), 1, 8))::BIGINT)::DOUBLE + 0.5) / 4294967296.0)"
+    )
+
+
+GEN_WEIGHTED_CATEGORY_SQL = f"""
+SELECT id, CASE WHEN {_u_sql('contract')} < 0.55 THEN 'Month-to-month'
+                WHEN {_u_sql('contract')} < 0.76 THEN 'One year' ELSE 'Two year' END AS Contract
+FROM generated_customers
+"""
+
+GEN_UNIFORM_CATEGORY_SQL = f"""
+SELECT id, ['Electronic check', 'Mailed check', 'Bank transfer (automatic)', 'Credit card (automatic)']
+           [least(floor({_u_sql('payment')} * 4), 3)::INTEGER + 1] AS PaymentMethod
+FROM generated_customers
+"""
+
+GEN_UNIFORM_INT_SQL = f"""
+SELECT id, (1 + least(floor({_u_sql('tenure')} * 72), 71))::BIGINT AS tenure FROM generated_customers
+"""
+
+INJECT_MISSING_SQL = f"""
+WITH ranked AS (SELECT id, TotalCharges, {_u_sql('missing')} AS u FROM generated_customers),
+chosen AS (SELECT id FROM ranked ORDER BY u, id LIMIT 11)
+SELECT r.id, CASE WHEN c.id IS NULL THEN r.TotalCharges END AS TotalCharges, c.id IS NOT NULL AS blanked
+FROM ranked r LEFT JOIN chosen c USING (id)
+"""

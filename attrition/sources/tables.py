@@ -49,3 +49,12 @@ def generated_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_roles(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, FEATURE_ROLES)
+
+# The extract's categorical columns, in model order (as the role table lists them);
+# the SQL checks spell them out because SQL needs literal column names.
+EXTRACT_CATEGORICAL = (
+    "gender", "Partner", "Dependents", "PhoneService", "MultipleLines",
+    "InternetService", "OnlineSecurity", "OnlineBackup", "DeviceProtection",
+    "TechSupport", "StreamingTV", "StreamingMovies", "Contract",
+    "PaperlessBilling", "PaymentMethod",
+)
