@@ -1,0 +1,179 @@
+"""Unregularised logistic regression by Newton's method on Spark.
+
+Each Newton iteration is one distributed pass: every partition turns its rows
+into a gradient, a Hessian and a log-likelihood with NumPy over Arrow batches
+(``mapInPandas``), and ``Summarizer.sum`` merges the per-partition partials
+with a tree of partial aggregates.  Only the (d+1)x(d+1) system reaches the
+driver, where a scaled minimum-norm solve takes the step.  Newton converges
+in about ten passes where first-order solvers need hundreds on one-hot
+designs, and each pass costs the same scan.
+
+One-hot blocks that sum to one are collinear with the intercept, so the
+Hessian can be singular: the minimum-norm step stays in the identifiable
+directions, and the fitted probabilities -- unique at the optimum -- are what
+the model promises.  With one class only, the intercept is infinite and every
+probability is 0 or 1.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel, keyword_only
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseVector
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import (
+    HasFeaturesCol,
+    HasLabelCol,
+    HasMaxIter,
+    HasPredictionCol,
+    HasProbabilityCol,
+    HasRawPredictionCol,
+    HasTol,
+)
+from pyspark.ml.stat import Summarizer
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+class _Params(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasProbabilityCol, HasRawPredictionCol, HasMaxIter, HasTol):
+    pass
+
+
+def _partials(beta: np.ndarray):
+    """mapInPandas function: one row of [gradient, Hessian, log-likelihood, rows] per partition."""
+    b = np.asarray(beta, dtype=float)
+    k = b.size
+
+    def run(batches):
+        g = np.zeros(k)
+        h = np.zeros((k, k))
+        ll = 0.0
+        n = 0
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.column_stack([np.ones(len(pdf)), np.stack(pdf["x"].to_numpy())])
+            y = pdf["y"].to_numpy(dtype=float)
+            m = x @ b
+            p = 0.5 * (1.0 + np.tanh(0.5 * m))
+            w = p * (1.0 - p)
+            g += x.T @ (y - p)
+            h += (x * w[:, None]).T @ x
+            ll += float(np.sum(y * m - np.logaddexp(0.0, m)))
+            n += len(pdf)
+        yield pd.DataFrame({"v": [np.concatenate([g, h.ravel(), [ll, float(n)]])]})
+
+    return run
+
+
+def _newton_step(g: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """Minimum-norm solution of h @ step = g after scaling h to unit diagonal."""
+    d = np.sqrt(np.clip(np.diag(h), 0.0, None))
+    d[d == 0.0] = 1.0
+    hs = h / np.outer(d, d)
+    z, *_ = np.linalg.lstsq(hs, g / d, rcond=1e-12)
+    return z / d
+
+
+class NewtonLogisticRegression(Estimator, _Params, DefaultParamsReadable, DefaultParamsWritable):
+    """Binary logistic regression with intercept, no regularisation, fitted by Newton's method."""
+
+    @keyword_only
+    def __init__(self, *, featuresCol="features", labelCol="label", predictionCol="prediction",
+                 probabilityCol="probability", rawPredictionCol="rawPrediction", maxIter=50, tol=1e-10):
+        super().__init__()
+        self._setDefault(featuresCol="features", labelCol="label", predictionCol="prediction",
+                         probabilityCol="probability", rawPredictionCol="rawPrediction", maxIter=50, tol=1e-10)
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> "NewtonLogisticModel":
+        data = dataset.select(
+            vector_to_array(F.col(self.getFeaturesCol())).alias("x"),
+            F.col(self.getLabelCol()).cast("double").alias("y"),
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            head = data.agg(
+                F.max(F.size("x")).alias("d"),
+                F.count_if(F.col("y") == 1.0).alias("pos"),
+                F.count_if(F.col("y") != 1.0).alias("neg"),
+            ).first()
+            d = int(head["d"] or 0)
+            if head["pos"] == 0 or head["neg"] == 0:
+                intercept = -math.inf if head["pos"] == 0 else math.inf
+                return self._model(intercept, np.zeros(d), 0)
+            k = d + 1
+            beta = np.zeros(k)
+            schema = "v array<double>"
+            iterations = 0
+            last_ll = -math.inf
+            for iterations in range(1, self.getMaxIter() + 1):
+                parts = data.mapInPandas(_partials(beta), schema)
+                total = parts.select(Summarizer.sum(array_to_vector("v")).alias("s")).first()["s"].toArray()
+                g, h, ll = total[:k], total[k:k + k * k].reshape(k, k), total[k + k * k]
+                step = _newton_step(g, h)
+                beta = beta + step
+                done = np.max(np.abs(step)) <= self.getTol() * max(1.0, np.max(np.abs(beta)))
+                if done or abs(ll - last_ll) <= self.getTol() * max(1.0, abs(ll)) * 1e-4:
+                    break
+                last_ll = ll
+            return self._model(float(beta[0]), beta[1:], iterations)
+        finally:
+            data.unpersist()
+
+    def _model(self, intercept: float, weights, iterations: int) -> "NewtonLogisticModel":
+        model = NewtonLogisticModel(
+            featuresCol=self.getFeaturesCol(), predictionCol=self.getPredictionCol(),
+            probabilityCol=self.getProbabilityCol(), rawPredictionCol=self.getRawPredictionCol(),
+            interceptValue=float(intercept), weights=[float(w) for w in weights], iterations=int(iterations),
+        )
+        return model
+
+
+class NewtonLogisticModel(Model, HasFeaturesCol, HasPredictionCol, HasProbabilityCol, HasRawPredictionCol,
+                          DefaultParamsReadable, DefaultParamsWritable):
+    """Fitted model: adds rawPrediction (-m, m), probability (1-p, p) and a 0/1 prediction (p > 0.5)."""
+
+    interceptValue = Param(Params._dummy(), "interceptValue", "intercept", TypeConverters.toFloat)
+    weights = Param(Params._dummy(), "weights", "feature weights", TypeConverters.toListFloat)
+    iterations = Param(Params._dummy(), "iterations", "Newton iterations taken", TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, *, featuresCol="features", predictionCol="prediction", probabilityCol="probability",
+                 rawPredictionCol="rawPrediction", interceptValue=0.0, weights=None, iterations=0):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    @property
+    def intercept(self) -> float:
+        return self.getOrDefault(self.interceptValue)
+
+    @property
+    def coefficients(self) -> DenseVector:
+        return DenseVector(self.getOrDefault(self.weights))
+
+    @property
+    def numIterations(self) -> int:
+        return self.getOrDefault(self.iterations)
+
+    def margin_column(self):
+        w = self.getOrDefault(self.weights)
+        x = vector_to_array(F.col(self.getFeaturesCol()))
+        dot = F.aggregate(
+            F.zip_with(x, F.array(*[F.lit(float(v)) for v in w]), lambda a, b: a * b),
+            F.lit(0.0), lambda acc, v: acc + v,
+        ) if w else F.lit(0.0)
+        return F.lit(float(self.intercept)) + dot
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        out = dataset.withColumn("_margin", self.margin_column()).withColumn("_p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_margin"))))
+        return out.withColumns({
+            self.getRawPredictionCol(): array_to_vector(F.array(-F.col("_margin"), F.col("_margin"))),
+            self.getProbabilityCol(): array_to_vector(F.array(F.lit(1.0) - F.col("_p"), F.col("_p"))),
+            self.getPredictionCol(): F.when(F.col("_p") > F.lit(0.5), F.lit(1.0)).otherwise(F.lit(0.0)),
+        }).drop("_margin", "_p")

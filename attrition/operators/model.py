@@ -5,25 +5,29 @@ assembly and an unregularised logistic regression, so the fitted
 ``PipelineModel`` accepts raw rows.  Every stage learns from the rows given
 to ``fit`` only; applying it to other rows uses that fitted state.
 
-The logistic regression is MLlib's distributed L-BFGS with a tight tolerance.
-One-hot blocks can be collinear with the intercept, so weights need not be
-unique, but the fitted probabilities are; compare probabilities, not weights.
+The classifier is :class:`~attrition.operators.logistic.NewtonLogisticRegression`:
+maximum likelihood with intercept and no regularisation, in about ten
+distributed passes.  MLlib's ``LogisticRegression`` (L-BFGS) is kept for
+regularised fits such as the cross-validated search.  One-hot blocks can be
+collinear with the intercept, so weights need not be unique, but the fitted
+probabilities are; compare probabilities, not weights.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrition.operators.features import MedianImputer
+from attrition.operators.logistic import NewtonLogisticRegression
 from attrition.plans.roles import ChurnSpec
 
-# Solver settings: no regularisation, tight convergence so probabilities are stable.
+# L-BFGS settings for MLlib fits: tight convergence so probabilities are stable.
 LR_TOLERANCE = 1e-10
 LR_MAX_ITER = 500
 
@@ -70,7 +74,7 @@ def feature_stages(spec: ChurnSpec, relative_error: float = 0.0) -> list:
 
 
 def churn_pipeline(spec: ChurnSpec, relative_error: float = 0.0, classifier=None) -> Pipeline:
-    clf = classifier if classifier is not None else logistic_regression()
+    clf = classifier if classifier is not None else NewtonLogisticRegression()
     return Pipeline(stages=feature_stages(spec, relative_error) + [clf])
 
 
@@ -93,7 +97,7 @@ def margin(col: str = "rawPrediction") -> Column:
     return vector_to_array(F.col(col)).getItem(1)
 
 
-def classifier_of(model: PipelineModel) -> LogisticRegressionModel:
+def classifier_of(model: PipelineModel):
     return model.stages[-1]
 
 
@@ -102,7 +106,7 @@ def fit_one_feature(df: DataFrame, feature: str, label: str = "label") -> tuple[
     data = VectorAssembler(inputCols=[feature], outputCol="features").transform(
         df.select(F.col(feature).cast("double").alias(feature), F.col(label).cast("double").alias(label))
     )
-    model = logistic_regression(label=label, tol=1e-12, maxIter=1000).fit(data)
+    model = NewtonLogisticRegression(labelCol=label, tol=1e-12).fit(data)
     return float(model.intercept), float(model.coefficients[0])
 
 
