@@ -2,7 +2,7 @@
 
 Each Newton iteration is one distributed pass: every partition turns its rows
 into a gradient, a Hessian and a log-likelihood with NumPy over Arrow batches
-(``mapInPandas``), and ``Summarizer.sum`` merges the per-partition partials
+(``mapInArrow``), and ``Summarizer.sum`` merges the per-partition partials
 with a tree of partial aggregates.  Only the (d+1)x(d+1) system reaches the
 driver, where a scaled minimum-norm solve takes the step.  Newton converges
 in about ten passes where first-order solvers need hundreds on one-hot
@@ -20,7 +20,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -46,7 +46,11 @@ class _Params(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasProbabilityCol,
 
 
 def _partials(beta: np.ndarray):
-    """mapInPandas function: one row of [gradient, Hessian, log-likelihood, rows] per partition."""
+    """mapInArrow function: one row of [gradient, Hessian, log-likelihood, rows] per partition.
+
+    Feature arrays arrive as Arrow list columns; their flat value buffer is
+    reshaped to an (n, d) matrix without building per-row objects.
+    """
     b = np.asarray(beta, dtype=float)
     k = b.size
 
@@ -55,19 +59,25 @@ def _partials(beta: np.ndarray):
         h = np.zeros((k, k))
         ll = 0.0
         n = 0
-        for pdf in batches:
-            if len(pdf) == 0:
+        for batch in batches:
+            rows = batch.num_rows
+            if rows == 0:
                 continue
-            x = np.column_stack([np.ones(len(pdf)), np.stack(pdf["x"].to_numpy())])
-            y = pdf["y"].to_numpy(dtype=float)
+            xs = batch.column(0)
+            flat = xs.flatten().to_numpy(zero_copy_only=False)
+            x = np.empty((rows, k))
+            x[:, 0] = 1.0
+            x[:, 1:] = flat.reshape(rows, k - 1)
+            y = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
             m = x @ b
             p = 0.5 * (1.0 + np.tanh(0.5 * m))
             w = p * (1.0 - p)
             g += x.T @ (y - p)
             h += (x * w[:, None]).T @ x
             ll += float(np.sum(y * m - np.logaddexp(0.0, m)))
-            n += len(pdf)
-        yield pd.DataFrame({"v": [np.concatenate([g, h.ravel(), [ll, float(n)]])]})
+            n += rows
+        out = np.concatenate([g, h.ravel(), [ll, float(n)]])
+        yield pa.RecordBatch.from_arrays([pa.array([out.tolist()], type=pa.list_(pa.float64()))], names=["v"])
 
     return run
 
@@ -113,7 +123,7 @@ class NewtonLogisticRegression(Estimator, _Params, DefaultParamsReadable, Defaul
             iterations = 0
             last_ll = -math.inf
             for iterations in range(1, self.getMaxIter() + 1):
-                parts = data.mapInPandas(_partials(beta), schema)
+                parts = data.mapInArrow(_partials(beta), schema)
                 total = parts.select(Summarizer.sum(array_to_vector("v")).alias("s")).first()["s"].toArray()
                 g, h, ll = total[:k], total[k:k + k * k].reshape(k, k), total[k + k * k]
                 step = _newton_step(g, h)

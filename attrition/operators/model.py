@@ -78,9 +78,21 @@ def churn_pipeline(spec: ChurnSpec, relative_error: float = 0.0, classifier=None
     return Pipeline(stages=feature_stages(spec, relative_error) + [clf])
 
 
+def spread_for_passes(df: DataFrame) -> DataFrame:
+    """Give data that several passes will scan at least one partition per core.
+
+    A small input read from one file lands in one partition, and every pass
+    of an iterative fit would then run on one core.  Data that already has
+    as many partitions as the cluster's default parallelism -- any large
+    input -- is left as it is, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def fit_persisted(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     """Fit with the training rows persisted for the fit's several passes, then release them."""
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread_for_passes(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return pipeline.fit(cached)
     finally:
