@@ -19,8 +19,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Values fetched to the driver once the candidate segment is this small.
-FETCH_MAX = 50_000
+# Values fetched to the driver once the candidate segment is this small (8 MB of doubles).
+FETCH_MAX = 1_000_000
 # Edges proposed per round, and the sketch accuracy used to place them.
 EDGES_PER_ROUND = 1_000
 SKETCH_ACCURACY = 100_000
@@ -32,10 +32,14 @@ def _present(df: DataFrame, col: str) -> DataFrame:
     return df.select(x.alias("x")).filter(x.isNotNull() & ~F.isnan(x))
 
 
-def kth_smallest(df: DataFrame, col: str, k: int) -> float:
-    """Exact k-th smallest (1-based) non-null, non-NaN value of ``col``."""
-    if k < 1:
-        raise ValueError("k must be at least 1")
+def kth_smallest(df: DataFrame, col: str, k) -> float:
+    """Exact k-th smallest (1-based) non-null, non-NaN value of ``col``.
+
+    ``k`` may be a function of the number of present values, which the first
+    round counts anyway (the median needs no separate counting pass).
+    """
+    rank_of = k if callable(k) else (lambda n, k=k: k)
+    k = None
     values = _present(df, col)
     lo = hi = None  # open bounds of the candidate segment
     x = F.col("x")
@@ -50,7 +54,12 @@ def kth_smallest(df: DataFrame, col: str, k: int) -> float:
             F.count(F.lit(1)).alias("n"),
             F.percentile_approx("x", probs, SKETCH_ACCURACY).alias("edges"),
         ).first()
+        # Both come from one pass; the edges are used only when the segment is large.
         n = stats["n"]
+        if k is None:
+            k = rank_of(n)
+            if k < 1:
+                raise ValueError("no value at the requested rank")
         if k > n:
             raise ValueError(f"rank {k} exceeds the {n} values present")
         if n <= FETCH_MAX:
@@ -93,10 +102,16 @@ def lower_median(df: DataFrame, col: str) -> tuple[float, int]:
 
     Returns (median, number of present values).  Fails when no value is present.
     """
-    m = _present(df, col).count()
-    if m == 0:
-        raise ValueError(f"column {col!r} has no non-missing values to take a median of")
-    return kth_smallest(df, col, (m + 1) // 2), m
+    counted = {}
+
+    def middle(n: int) -> int:
+        if n == 0:
+            raise ValueError(f"column {col!r} has no non-missing values to take a median of")
+        counted["n"] = n
+        return (n + 1) // 2
+
+    value = kth_smallest(df, col, middle)
+    return value, counted["n"]
 
 
 def approx_median(df: DataFrame, col: str, relative_error: float = 0.001) -> tuple[float, int]:

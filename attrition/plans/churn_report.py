@@ -121,15 +121,16 @@ def churn_report_generated_table(spark: SparkSession, base_dir: str) -> DataFram
     return churn_report(tables.generated_customers(spark, base_dir), GENERATED_SPEC, GENERATED_SEED, "generated")
 
 
-def latest_state_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every subscriber's newest snapshot with all extract columns."""
-    return newest_snapshot(tables.subscriber_rows(spark, base_dir))
+def latest_state_rows(spark: SparkSession, base_dir: str, spec: ChurnSpec) -> DataFrame:
+    """Every subscriber's newest snapshot, carrying only the model's columns through the shuffle."""
+    cols = ["customerID", "source_file", "line_no", "extracted_at", "received_at", *spec.raw_columns]
+    return newest_snapshot(tables.subscriber_rows(spark, base_dir).select(*dict.fromkeys(cols)))
 
 
 def churn_report_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main job's model and report on one row per subscriber: their newest snapshot."""
     spec = spec_from_roles(tables.feature_roles(spark, base_dir), key=("customerID",))
-    return churn_report(latest_state_rows(spark, base_dir), spec, EXTRACT_SEED, "csv")
+    return churn_report(latest_state_rows(spark, base_dir, spec), spec, EXTRACT_SEED, "csv")
 
 
 def churn_report_by_contract(spark: SparkSession, base_dir: str) -> DataFrame:
