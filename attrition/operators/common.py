@@ -23,8 +23,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 def distinct_lines(df: DataFrame, key=("source_file", "line_no")) -> DataFrame:
     """One row per line key.
 
-    Repeated lines are identical in every column, so keeping any copy is
-    exact.  The de-duplication is an aggregate with map-side partial merging,
-    so a heavily repeated line never gathers in one task.
+    Rows that share a line key are identical copies of one line, so a plain
+    ``distinct`` over the projected columns keeps exactly one row per key.  It
+    is a hash aggregate with map-side partial merging, so a heavily repeated
+    line never gathers in one task, and no sort is needed.  ``key`` must be
+    among the columns.
     """
-    return df.dropDuplicates(list(key))
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_lines needs the line key columns {missing}")
+    return df.distinct()
