@@ -92,30 +92,19 @@ def validate_lines(df: DataFrame) -> DataFrame:
 
 
 def file_summary(df: DataFrame) -> DataFrame:
-    """Per file: rows, distinct lines, quarantined distinct lines, distinct subscribers."""
-    per_line = df.groupBy(*LINE_KEY).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.first("customerID").alias("customerID"),
-        F.first("Churn").alias("Churn"),
-        F.first("TotalCharges").alias("TotalCharges"),
-    )
-    flagged = per_line.withColumn("bad", quarantine_reason().isNotNull())
-    # Subscribers are distinct within a file: count (file, id) pairs after a pre-aggregate.
-    subs = (
-        flagged.filter(F.col("customerID").isNotNull())
-        .groupBy("source_file", "customerID")
-        .agg(F.lit(1).alias("one"))
-        .groupBy("source_file")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("subscribers"))
-    )
-    lines = flagged.groupBy("source_file").agg(
+    """Per file: rows, distinct lines, quarantined distinct lines, distinct subscribers.
+
+    One scan: a hash aggregate collapses identical copies of each line (with
+    their count), then one per-file aggregate counts everything.  Its
+    distinct-subscriber count is planned as an aggregate by (file, subscriber)
+    first, so one very large file is spread over many tasks.
+    """
+    per_line = df.groupBy(*LINE_KEY, "customerID", "Churn", "TotalCharges").agg(F.count(F.lit(1)).alias("n"))
+    return per_line.groupBy("source_file").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_lines"),
-        F.count_if("bad").cast("bigint").alias("quarantined"),
-    )
-    return lines.join(subs, "source_file", "left").select(
-        "source_file", "rows", "distinct_lines", "quarantined",
-        F.coalesce("subscribers", F.lit(0)).cast("bigint").alias("subscribers"),
+        F.count_if(quarantine_reason().isNotNull()).cast("bigint").alias("quarantined"),
+        F.count_distinct("customerID").cast("bigint").alias("subscribers"),
     )
 
 
@@ -165,20 +154,15 @@ def label_balance(df: DataFrame, churn: str = "Churn", positive: str = "Yes") ->
 
 
 def churn_by_extract_day(df: DataFrame) -> DataFrame:
-    """Per UTC extract date: distinct lines, churn lines, distinct subscribers."""
+    """Per UTC extract date: distinct lines, churn lines, distinct subscribers, in one aggregate."""
     lines = distinct_lines(df.select(*LINE_KEY, "extracted_at", "customerID", "Churn"))
-    day = lines.withColumn("extract_date", utc_date("extracted_at"))
-    counts = day.groupBy("extract_date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.count_if(F.col("Churn") == F.lit("Yes")).cast("bigint").alias("churned"),
-    )
-    subs = (
-        day.filter(F.col("customerID").isNotNull())
-        .groupBy("extract_date", "customerID").agg(F.lit(1).alias("one"))
-        .groupBy("extract_date").agg(F.count(F.lit(1)).cast("bigint").alias("subscribers"))
-    )
-    return counts.join(subs, "extract_date", "left").select(
-        "extract_date", "lines", "churned", F.coalesce("subscribers", F.lit(0)).cast("bigint").alias("subscribers")
+    return (
+        lines.groupBy(utc_date("extracted_at").alias("extract_date"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("lines"),
+            F.count_if(F.col("Churn") == F.lit("Yes")).cast("bigint").alias("churned"),
+            F.count_distinct("customerID").cast("bigint").alias("subscribers"),
+        )
     )
 
 
