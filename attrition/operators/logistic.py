@@ -33,6 +33,7 @@ from pyspark.ml.param.shared import (
     HasPredictionCol,
     HasProbabilityCol,
     HasRawPredictionCol,
+    HasRegParam,
     HasTol,
 )
 from pyspark.ml.stat import Summarizer
@@ -41,7 +42,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class _Params(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasProbabilityCol, HasRawPredictionCol, HasMaxIter, HasTol):
+class _Params(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasProbabilityCol, HasRawPredictionCol, HasMaxIter, HasTol,
+              HasRegParam):
     pass
 
 
@@ -92,14 +94,22 @@ def _newton_step(g: np.ndarray, h: np.ndarray) -> np.ndarray:
 
 
 class NewtonLogisticRegression(Estimator, _Params, DefaultParamsReadable, DefaultParamsWritable):
-    """Binary logistic regression with intercept, no regularisation, fitted by Newton's method."""
+    """Binary logistic regression with intercept, fitted by Newton's method.
+
+    ``regParam`` (default 0: plain maximum likelihood) adds an L2 penalty
+    ``n * regParam / 2 * sum((w_j * sd_j)**2)`` on the weights of
+    standardised features, not on the intercept.  The feature variances come
+    from the first pass, where every row has weight 1/4.
+    """
 
     @keyword_only
     def __init__(self, *, featuresCol="features", labelCol="label", predictionCol="prediction",
-                 probabilityCol="probability", rawPredictionCol="rawPrediction", maxIter=50, tol=1e-10):
+                 probabilityCol="probability", rawPredictionCol="rawPrediction", maxIter=50, tol=1e-10,
+                 regParam=0.0):
         super().__init__()
         self._setDefault(featuresCol="features", labelCol="label", predictionCol="prediction",
-                         probabilityCol="probability", rawPredictionCol="rawPrediction", maxIter=50, tol=1e-10)
+                         probabilityCol="probability", rawPredictionCol="rawPrediction", maxIter=50, tol=1e-10,
+                         regParam=0.0)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "NewtonLogisticModel":
@@ -122,10 +132,21 @@ class NewtonLogisticRegression(Estimator, _Params, DefaultParamsReadable, Defaul
             schema = "v array<double>"
             iterations = 0
             last_ll = -math.inf
+            penalty = None
+            reg = float(self.getOrDefault(self.regParam))
             for iterations in range(1, self.getMaxIter() + 1):
                 parts = data.mapInArrow(_partials(beta), schema)
                 total = parts.select(Summarizer.sum(array_to_vector("v")).alias("s")).first()["s"].toArray()
                 g, h, ll = total[:k], total[k:k + k * k].reshape(k, k), total[k + k * k]
+                if reg > 0:
+                    if penalty is None:
+                        n = total[-1]
+                        mean = 4.0 * h[0, 1:] / n
+                        var = np.clip(4.0 * np.diag(h)[1:] / n - mean * mean, 0.0, None)
+                        penalty = np.concatenate([[0.0], n * reg * var])
+                    g = g - penalty * beta
+                    h = h + np.diag(penalty)
+                    ll = ll - 0.5 * float(np.sum(penalty * beta * beta))
                 step = _newton_step(g, h)
                 beta = beta + step
                 done = np.max(np.abs(step)) <= self.getTol() * max(1.0, np.max(np.abs(beta)))

@@ -269,3 +269,17 @@ def test_roc_bins_are_monotone(spark):
     assert rows[99]["rows"] == 1 and rows[99]["tpr"] == 0.5
     tprs = [rows[b]["tpr"] for b in range(100)]
     assert all(a >= b for a, b in zip(tprs, tprs[1:]))
+
+
+def test_l2_penalty_shrinks_weights_and_zero_penalty_is_plain_fit(spark):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(300, 2)) * [1.0, 50.0]
+    y = (rng.uniform(size=300) < 1 / (1 + np.exp(-(x @ [1.5, -0.04])))).astype(float)
+    df = spark.createDataFrame([(float(a), float(b), float(t)) for (a, b), t in zip(x, y)], "a double, b double, label double")
+    df = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(df)
+    plain = NewtonLogisticRegression(tol=1e-12).fit(df)
+    zero = NewtonLogisticRegression(tol=1e-12, regParam=0.0).fit(df)
+    strong = NewtonLogisticRegression(tol=1e-12, regParam=1.0).fit(df)
+    assert np.allclose(plain.coefficients.toArray(), zero.coefficients.toArray())
+    sd = x.std(axis=0)
+    assert np.all(np.abs(strong.coefficients.toArray() * sd) < np.abs(plain.coefficients.toArray() * sd))
