@@ -118,15 +118,10 @@ class NewtonLogisticRegression(Estimator, _Params, DefaultParamsReadable, Defaul
             F.col(self.getLabelCol()).cast("double").alias("y"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            head = data.agg(
-                F.max(F.size("x")).alias("d"),
-                F.count_if(F.col("y") == 1.0).alias("pos"),
-                F.count_if(F.col("y") != 1.0).alias("neg"),
-            ).first()
-            d = int(head["d"] or 0)
-            if head["pos"] == 0 or head["neg"] == 0:
-                intercept = -math.inf if head["pos"] == 0 else math.inf
-                return self._model(intercept, np.zeros(d), 0)
+            first = data.select(F.size("x").alias("d")).first()
+            if first is None:
+                raise ValueError("cannot fit a logistic regression on no rows")
+            d = int(first["d"])
             k = d + 1
             beta = np.zeros(k)
             schema = "v array<double>"
@@ -138,6 +133,12 @@ class NewtonLogisticRegression(Estimator, _Params, DefaultParamsReadable, Defaul
                 parts = data.mapInArrow(_partials(beta), schema)
                 total = parts.select(Summarizer.sum(array_to_vector("v")).alias("s")).first()["s"].toArray()
                 g, h, ll = total[:k], total[k:k + k * k].reshape(k, k), total[k + k * k]
+                if iterations == 1:
+                    # At zero weights every p is 1/2: g[0] = positives - n/2.
+                    n = total[-1]
+                    positives = round(g[0] + n / 2.0)
+                    if positives == 0 or positives == n:
+                        return self._model(-math.inf if positives == 0 else math.inf, np.zeros(d), 0)
                 if reg > 0:
                     if penalty is None:
                         n = total[-1]

@@ -1,14 +1,15 @@
 """Order statistics with bounded memory.
 
 ``kth_smallest`` finds an exact order statistic of a numeric column by
-iterative narrowing: a mergeable quantile sketch (``percentile_approx``)
-proposes edges, one aggregate counts the values on and between the edges,
-and only the segment holding the wanted rank survives to the next round.
-Each round shrinks the candidates by about the number of edges, so a few
-rounds reach a segment small enough to fetch.  Only per-segment counts and
-the final small segment reach the driver; no task holds more than a sketch.
-A value shared by a large share of rows is found as an edge and returned
-directly, so heavy duplicates do not slow it down.
+iterative narrowing.  While the candidate segment is too large, a mergeable
+quantile sketch (``percentile_approx``) proposes edges, one aggregate counts
+the values on and between the edges, and only the segment holding the wanted
+rank survives to the next round; each round shrinks the candidates by about
+the number of edges.  Once at most ``FETCH_MAX`` values remain, they are
+sorted inside one aggregate and only the chosen value reaches the driver.  No
+task holds more than a sketch or that final, bounded segment.  A value shared
+by a large share of rows is found as an edge and returned directly, so heavy
+duplicates do not slow it down.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Values fetched to the driver once the candidate segment is this small (8 MB of doubles).
+# Values sorted in one aggregate once the candidate segment is this small (8 MB of doubles).
 FETCH_MAX = 1_000_000
 # Edges proposed per round, and the sketch accuracy used to place them.
 EDGES_PER_ROUND = 1_000
@@ -36,7 +37,7 @@ def kth_smallest(df: DataFrame, col: str, k) -> float:
     """Exact k-th smallest (1-based) non-null, non-NaN value of ``col``.
 
     ``k`` may be a function of the number of present values, which the first
-    round counts anyway (the median needs no separate counting pass).
+    round counts (so the median needs no counting pass of its own).
     """
     rank_of = k if callable(k) else (lambda n, k=k: k)
     k = None
@@ -50,12 +51,7 @@ def kth_smallest(df: DataFrame, col: str, k) -> float:
             cand = cand.filter(x > F.lit(lo))
         if hi is not None:
             cand = cand.filter(x < F.lit(hi))
-        stats = cand.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx("x", probs, SKETCH_ACCURACY).alias("edges"),
-        ).first()
-        # Both come from one pass; the edges are used only when the segment is large.
-        n = stats["n"]
+        n = cand.count()
         if k is None:
             k = rank_of(n)
             if k < 1:
@@ -63,9 +59,12 @@ def kth_smallest(df: DataFrame, col: str, k) -> float:
         if k > n:
             raise ValueError(f"rank {k} exceeds the {n} values present")
         if n <= FETCH_MAX:
-            got = cand.orderBy("x").limit(k).collect()
-            return float(got[k - 1]["x"])
-        edges = sorted(set(float(e) for e in stats["edges"]))
+            # At most FETCH_MAX values: sort them in one aggregate, return one.
+            got = cand.agg(F.element_at(F.array_sort(F.collect_list("x")), int(k)).alias("v")).first()
+            return float(got["v"])
+        # Only a large segment pays for the sketch that proposes edges.
+        sketch = cand.agg(F.percentile_approx("x", probs, SKETCH_ACCURACY).alias("edges")).first()
+        edges = sorted(set(float(e) for e in sketch["edges"]))
         splits = [-math.inf] + edges + [math.inf]
         bucketed = Bucketizer(splits=splits, inputCol="x", outputCol="b").transform(cand)
         edge_arr = F.array(*[F.lit(e) for e in edges])

@@ -18,6 +18,7 @@ import argparse
 import sys
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pyspark.sql.utils import AnalysisException
 from attrition.functions.cleaning import binary_label, to_number
 from attrition.operators.extracts import newest_snapshot
 from attrition.operators.metrics import evaluate, metrics_report
-from attrition.operators.model import churn_pipeline, fit_persisted
+from attrition.operators.model import churn_pipeline, fit_persisted, spread_for_passes
 from attrition.operators.split import train_test_split
 from attrition.plans.generated import generate_customers
 from attrition.plans.roles import GENERATED_SPEC, ChurnSpec, spec_from_roles
@@ -66,20 +67,43 @@ class ChurnRun:
     test: DataFrame
     scored: DataFrame
     metrics: DataFrame
+    cached: DataFrame | None = None
 
+    def release(self) -> None:
+        """Drop the persisted rows (results computed afterwards re-read the source)."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
-def fit_and_score(df: DataFrame, spec: ChurnSpec, seed: int, classifier=None) -> ChurnRun:
-    """Clean, split on the key hash, fit on training rows, score test rows."""
+
+def fit_and_score(df: DataFrame, spec: ChurnSpec, seed: int, classifier=None, keep_cached: bool = False) -> ChurnRun:
+    """Clean, split on the key hash, fit on training rows, score test rows.
+
+    With ``keep_cached`` the prepared rows are persisted once, spread over the
+    cores, and both sides are filters of them: the fit's passes and the
+    scoring pass read the cache instead of re-reading and re-parsing the
+    source.  The caller then calls ``release`` once its results are computed.
+    """
     rows = prepare(df, spec)
+    cached = None
+    if keep_cached:
+        cached = spread_for_passes(rows).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = cached
     train, test = train_test_split(rows, spec.key, seed)
-    model = fit_persisted(churn_pipeline(spec, classifier=classifier), train)
+    pipeline = churn_pipeline(spec, classifier=classifier)
+    model = pipeline.fit(train) if keep_cached else fit_persisted(pipeline, train)
     scored = model.transform(test)
-    return ChurnRun(model, train, test, scored, evaluate(scored))
+    return ChurnRun(model, train, test, scored, evaluate(scored), cached)
 
 
 def churn_report(df: DataFrame, spec: ChurnSpec, seed: int, layout: str, out_dir: str | None = None) -> DataFrame:
-    run = fit_and_score(df, spec, seed)
-    report = metrics_report(run.metrics, layout)
+    """Fit, score and reduce to the (Metric, Value) report; written to ``out_dir`` if given."""
+    run = fit_and_score(df, spec, seed, keep_cached=True)
+    try:
+        numbers = run.metrics.first()
+    finally:
+        run.release()
+    spark = df.sparkSession
+    report = metrics_report(spark.createDataFrame([tuple(numbers)], run.metrics.schema), layout)
     if out_dir:
         write_single_csv(report, out_dir)
     return report
