@@ -1,4 +1,8 @@
-"""Operator behaviour on small tables built here, odd rows included."""
+"""Operator behaviour on small tables built here, odd rows included.
+
+Every row in these tests is made up for the test; the dirty texts (junk
+charges, misspelt labels, blank keys) are deliberate.
+"""
 
 import math
 import os
