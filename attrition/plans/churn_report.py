@@ -38,6 +38,7 @@ EXTRACT_SEED = 1234
 GENERATED_SEED = 42
 GENERATED_MISSING = 11
 EXTRACT_REPORT_DIR = "churn_model_report"
+CONTRACT_LEVELS_MAX = 10_000
 GENERATED_REPORT_DIR = "churn_model_report_professional"
 
 
@@ -95,9 +96,11 @@ def fit_and_score(df: DataFrame, spec: ChurnSpec, seed: int, classifier=None, ke
     return ChurnRun(model, train, test, scored, evaluate(scored), cached)
 
 
-def churn_report(df: DataFrame, spec: ChurnSpec, seed: int, layout: str, out_dir: str | None = None) -> DataFrame:
+def churn_report(
+    df: DataFrame, spec: ChurnSpec, seed: int, layout: str, out_dir: str | None = None, classifier=None
+) -> DataFrame:
     """Fit, score and reduce to the (Metric, Value) report; written to ``out_dir`` if given."""
-    run = fit_and_score(df, spec, seed, keep_cached=True)
+    run = fit_and_score(df, spec, seed, classifier=classifier, keep_cached=True)
     try:
         numbers = run.metrics.first()
     finally:
@@ -160,15 +163,23 @@ def churn_report_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
 def churn_report_by_contract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-set confusion counts of the main model per contract term (null its own group)."""
     spec = spec_from_roles(tables.feature_roles(spark, base_dir))
-    run = fit_and_score(tables.subscriber_rows(spark, base_dir), spec, EXTRACT_SEED)
+    run = fit_and_score(tables.subscriber_rows(spark, base_dir), spec, EXTRACT_SEED, keep_cached=True)
     y, p = F.col("label").cast("double"), F.col("prediction")
-    return run.scored.groupBy("Contract").agg(
+    by_contract = run.scored.groupBy("Contract").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_if((y == 0) & (p == 0)).cast("bigint").alias("tn"),
         F.count_if((y == 0) & (p == 1)).cast("bigint").alias("fp"),
         F.count_if((y == 1) & (p == 0)).cast("bigint").alias("fn"),
         F.count_if((y == 1) & (p == 1)).cast("bigint").alias("tp"),
     )
+    try:
+        # One row per contract level: bounded by the category's cardinality.
+        rows = by_contract.limit(CONTRACT_LEVELS_MAX + 1).collect()
+    finally:
+        run.release()
+    if len(rows) > CONTRACT_LEVELS_MAX:
+        raise ValueError("Contract has too many levels for a per-level report")
+    return spark.createDataFrame([tuple(r) for r in rows], by_contract.schema)
 
 
 def main(argv=None) -> int:
