@@ -90,7 +90,8 @@ newest AS (
 
 CURRENT_STATE_SQL = f"""
 WITH {_NEWEST_SQL}
-SELECT customerID, source_file, line_no, extracted_at, tenure, Contract, MonthlyCharges, TotalCharges, Churn
+SELECT customerID, source_file, line_no, (extracted_at AT TIME ZONE 'UTC') AS extracted_at, tenure, Contract,
+       MonthlyCharges, TotalCharges, Churn
 FROM newest
 """
 
@@ -98,8 +99,8 @@ SUBSCRIBER_HISTORY_SQL = f"""
 WITH {_NEWEST_SQL},
 lines AS (SELECT DISTINCT source_file, line_no, customerID, extracted_at, Churn FROM subscriber_rows
           WHERE customerID IS NOT NULL)
-SELECT l.customerID, count(*)::BIGINT AS snapshots, min(l.extracted_at) AS first_extracted_at,
-       max(l.extracted_at) AS last_extracted_at, any_value(n.tenure) AS last_tenure,
+SELECT l.customerID, count(*)::BIGINT AS snapshots, (min(l.extracted_at) AT TIME ZONE 'UTC') AS first_extracted_at,
+       (max(l.extracted_at) AT TIME ZONE 'UTC') AS last_extracted_at, any_value(n.tenure) AS last_tenure,
        coalesce(bool_or(l.Churn = 'Yes'), false) AS churned
 FROM lines l JOIN newest n USING (customerID)
 GROUP BY l.customerID
@@ -133,7 +134,8 @@ JOIN (SELECT source_file, count(*)::BIGINT AS distinct_lines,
 """
 
 LATE_FILE_AUDIT_SQL = """
-SELECT source_file, min(extracted_at) AS extracted_at, min(received_at) AS received_at,
+SELECT source_file, (min(extracted_at) AT TIME ZONE 'UTC') AS extracted_at,
+       (min(received_at) AT TIME ZONE 'UTC') AS received_at,
        (epoch_us(min(received_at)) - epoch_us(min(extracted_at)))::DOUBLE / 3600000000.0 AS delay_hours,
        (epoch_us(min(received_at)) - epoch_us(min(extracted_at)))::DOUBLE / 3600000000.0 > 48 AS late,
        count(DISTINCT line_no)::BIGINT AS lines
