@@ -20,6 +20,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def small_table(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
+    """``df`` fetched once into a local table when it has at most ``max_rows`` rows, else None.
+
+    For small derived tables (per-split offsets) that a join would otherwise
+    recompute after a size check: one job computes and fetches them, and the
+    local copy is broadcast.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def distinct_lines(df: DataFrame, key=("source_file", "line_no")) -> DataFrame:
     """One row per line key.
 
