@@ -209,3 +209,23 @@ def segment_churn(rows: DataFrame, columns) -> DataFrame:
         )
         .withColumn("churn_rate", F.col("churned").cast("double") / F.col("subscribers").cast("double"))
     )
+
+
+def churn_events(df: DataFrame) -> DataFrame:
+    """One row per subscriber with a 'Yes' line: the first such snapshot and how many there are.
+
+    The first snapshot is the smallest by (extracted_at, received_at,
+    source_file, line_no) -- a min over a struct, merged map-side like the
+    newest-snapshot choice.
+    """
+    yes = distinct_lines(
+        df.select(*LINE_KEY, "customerID", "extracted_at", "received_at", "tenure", "Churn")
+    ).filter(F.col("customerID").isNotNull() & (F.col("Churn") == F.lit("Yes")))
+    first = F.min(F.struct(*[F.col(c) for c in SNAPSHOT_ORDER], F.col("tenure"))).alias("_s")
+    return yes.groupBy("customerID").agg(first, F.count(F.lit(1)).cast("bigint").alias("yes_snapshots")).select(
+        "customerID",
+        utc_date(F.col("_s.extracted_at")).alias("churn_date"),
+        F.col("_s.tenure").alias("tenure_at_churn"),
+        F.col("_s.source_file").alias("source_file"),
+        "yes_snapshots",
+    )

@@ -198,3 +198,21 @@ SELECT tenure_band, count(*)::BIGINT AS subscribers, (count(*) FILTER (WHERE Chu
        (count(*) FILTER (WHERE Churn = 'Yes'))::DOUBLE / count(*) AS churn_rate
 FROM b WHERE tenure_band IS NOT NULL GROUP BY ALL
 """
+
+
+def subscriber_churn_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churned subscribers: date and tenure of their first 'Yes' snapshot, and how many they have."""
+    return X.churn_events(_rows(spark, base_dir))
+
+
+SUBSCRIBER_CHURN_EVENTS_SQL = """
+WITH yes AS (SELECT DISTINCT source_file, line_no, customerID, extracted_at, received_at, tenure
+             FROM subscriber_rows WHERE customerID IS NOT NULL AND Churn = 'Yes'),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY customerID
+                                        ORDER BY extracted_at, received_at, source_file, line_no) AS rn,
+                  count(*) OVER (PARTITION BY customerID) AS n
+           FROM yes)
+SELECT customerID, (extracted_at AT TIME ZONE 'UTC')::DATE AS churn_date, tenure AS tenure_at_churn, source_file,
+       n::BIGINT AS yes_snapshots
+FROM ranked WHERE rn = 1
+"""
