@@ -97,29 +97,25 @@ def string_index_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Vocabulary of each column: most frequent level first, ties by ascending text.
 
     Null is not a level: it gets index k (the column's level count), which is
-    also the index of any unseen value.  Columns: column_name, level,
-    frequency, level_index.
+    also the index of any unseen value.  Every column gets a null row, with
+    frequency 0 when it has no nulls.  One aggregate over the data, then one
+    window over the (small) frequency table in which null sorts last -- so
+    the null row is numbered k.  Columns: column_name, level, frequency,
+    level_index.
     """
-    freq = level_frequencies(df, columns).cache()
-    by_freq = Window.partitionBy("column_name").orderBy(F.col("frequency").desc(), F.col("level").asc())
-    levels = freq.filter(F.col("level").isNotNull()).withColumn(
-        "level_index", (F.row_number().over(by_freq) - 1).cast("int")
+    freq = level_frequencies(df, columns)
+    null_rows = df.sparkSession.createDataFrame(
+        [(c, None, 0) for c in columns], "column_name string, level string, frequency bigint"
     )
-    k = levels.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("k"))
-    cols = F.array(*[F.lit(c) for c in columns])
-    nulls = (
-        df.sparkSession.range(1)
-        .select(F.explode(cols).alias("column_name"))
-        .join(freq.filter(F.col("level").isNull()), "column_name", "left")
-        .join(k, "column_name", "left")
-        .select(
-            "column_name",
-            F.lit(None).cast("string").alias("level"),
-            F.coalesce(F.col("frequency"), F.lit(0)).cast("bigint").alias("frequency"),
-            F.coalesce(F.col("k"), F.lit(0)).cast("int").alias("level_index"),
-        )
+    merged = freq.unionByName(null_rows).groupBy("column_name", "level").agg(
+        F.sum("frequency").cast("bigint").alias("frequency")
+    )
+    order = Window.partitionBy("column_name").orderBy(
+        F.col("level").isNull().asc(), F.col("frequency").desc(), F.col("level").asc()
+    )
+    return merged.withColumn("level_index", (F.row_number().over(order) - 1).cast("int")).select(
+        "column_name", "level", "frequency", "level_index"
     )
-    return levels.select("column_name", "level", "frequency", "level_index").unionByName(nulls)
 
 
 def vocabulary_maps(vocabulary: DataFrame, max_levels: int = BROADCAST_MAX_ROWS) -> dict[str, tuple[int, dict]]:

@@ -68,7 +68,7 @@ def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per distinct line and categorical column: block width and hot slot (null: all zeros)."""
     cats = spec_from_roles(tables.feature_roles(spark, base_dir)).categorical
     raw = tables.subscriber_rows(spark, base_dir).select(*LINE_KEY, *cats)
-    vocab = string_index_table(raw.select(*cats), cats).cache()
+    vocab = string_index_table(raw.select(*cats), cats)
     return one_hot_table(distinct_lines(raw), vocab, cats, LINE_KEY)
 
 
