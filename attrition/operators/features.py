@@ -10,7 +10,8 @@ holds every value.
 The table-shaped functions (``level_frequencies``, ``string_index_table``,
 ``one_hot_table``) express the same fitted state as DataFrames: frequency
 counts are an aggregate with map-side merging, and the vocabulary -- one row
-per level, bounded by category cardinality -- is the only thing joined back.
+per level, bounded by category cardinality and size-checked -- is fetched
+once and applied as literal map lookups, so encoding rows needs no join.
 """
 
 from __future__ import annotations

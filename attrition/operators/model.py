@@ -6,9 +6,10 @@ assembly and an unregularised logistic regression, so the fitted
 to ``fit`` only; applying it to other rows uses that fitted state.
 
 The classifier is :class:`~attrition.operators.logistic.NewtonLogisticRegression`:
-maximum likelihood with intercept and no regularisation, in about ten
-distributed passes.  MLlib's ``LogisticRegression`` (L-BFGS) is kept for
-regularised fits such as the cross-validated search.  One-hot blocks can be
+maximum likelihood with intercept and no regularisation (an L2 penalty on
+request, as in the cross-validated search), in about ten distributed passes.
+``logistic_regression`` builds MLlib's L-BFGS ``LogisticRegression`` with the
+same settings for callers who want elastic-net penalties.  One-hot blocks can be
 collinear with the intercept, so weights need not be unique, but the fitted
 probabilities are; compare probabilities, not weights.
 """

@@ -1,10 +1,10 @@
 """The churn report jobs.
 
-Both jobs follow one flow: clean and label the rows, split them on a key
-hash, fit the staged model on the training rows only (persisted for the
-fit's passes), score the test rows lazily, and reduce the scores to one
-confusion aggregate laid out as a (Metric, Value) report.  Only fitted state
-and the report's handful of numbers ever reach the driver.
+Both jobs follow one flow: clean and label the rows, persist them once,
+split them on a key hash, fit the staged model on the training rows only,
+score the test rows from the same persisted rows, and reduce the scores to
+one confusion aggregate laid out as a (Metric, Value) report.  Only fitted
+state and the report's handful of numbers ever reach the driver.
 
 * the extract job reads a headed CSV extract (15 categories, 3 numbers) and
   writes an 8-row report;
