@@ -61,11 +61,13 @@ def merge_current_state(state: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def line_copies(df: DataFrame, columns=None) -> DataFrame:
-    """One row per line with ``copies``, the times it was read."""
+    """One row per line with ``copies``, the times it was read.
+
+    Copies of a line are identical, so grouping by the line's columns is a
+    hash aggregate with map-side merging (no ``first()``, no sort).
+    """
     keep = [c for c in (columns or df.columns) if c not in LINE_KEY]
-    return df.groupBy(*LINE_KEY).agg(
-        *[F.first(c).alias(c) for c in keep], F.count(F.lit(1)).cast("bigint").alias("copies")
-    )
+    return df.groupBy(*LINE_KEY, *keep).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
 
 
 def quarantine_reason(customer_id: str = "customerID", churn: str = "Churn", total: str = "TotalCharges") -> Column:
