@@ -9,7 +9,7 @@ counted, as the model would learn it from the same rows.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from attrition.functions.cleaning import binary_label, to_number
 from attrition.operators.binning import TENURE_SPLITS, band, cross
 from attrition.operators.common import distinct_lines
 from attrition.operators.features import MedianImputer, one_hot_table, string_index_table
+from attrition.operators.model import feature_stages
 from attrition.operators.quantiles import approx_median
 from attrition.operators.split import split_side
 from attrition.plans.roles import spec_from_roles
@@ -73,7 +74,12 @@ def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Model feature vector per distinct line: 15 one-hot blocks, tenure, charge, filled total."""
+    """Model feature vector per distinct line: 15 one-hot blocks, tenure, charge, filled total.
+
+    The feature stages are fitted on all rows (repeats counted), persisted for
+    their passes, then applied to the distinct lines.  A null or NaN number
+    fails the job at assembly.
+    """
     spec = spec_from_roles(tables.feature_roles(spark, base_dir))
     raw = tables.subscriber_rows(spark, base_dir)
     types = dict(raw.dtypes)
@@ -81,27 +87,14 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
         *LINE_KEY,
         *spec.categorical,
         *[(to_number(c) if types[c] == "string" else F.col(c).cast("double")).alias(c) for c in spec.numeric],
-    ).cache()
+    )
+    stages = Pipeline(stages=feature_stages(spec))
+    cached = rows.persist()
     try:
-        stages = []
-        if spec.impute:
-            stages.append(MedianImputer(inputCols=list(spec.impute), outputCols=[f"{c}_imputed" for c in spec.impute]))
-        stages += [
-            StringIndexer(inputCols=list(spec.categorical), outputCols=list(spec.index_cols), handleInvalid="keep"),
-            OneHotEncoder(inputCols=list(spec.index_cols), outputCols=list(spec.vector_cols), dropLast=True),
-        ]
-        fitted = rows
-        models = []
-        for st in stages:
-            m = st.fit(fitted)
-            models.append(m)
-            fitted = m.transform(fitted)
+        fitted = stages.fit(cached)
     finally:
-        rows.unpersist()
-    out = distinct_lines(rows)
-    for m in models:
-        out = m.transform(out)
-    out = VectorAssembler(inputCols=list(spec.assembler_inputs), outputCol="features", handleInvalid="error").transform(out)
+        cached.unpersist()
+    out = fitted.transform(distinct_lines(rows))
     return out.select(*LINE_KEY, vector_to_array("features").alias("features"))
 
 
