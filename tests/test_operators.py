@@ -287,3 +287,16 @@ def test_l2_penalty_shrinks_weights_and_zero_penalty_is_plain_fit(spark):
     assert np.allclose(plain.coefficients.toArray(), zero.coefficients.toArray())
     sd = x.std(axis=0)
     assert np.all(np.abs(strong.coefficients.toArray() * sd) < np.abs(plain.coefficients.toArray() * sd))
+
+
+def test_large_k_selection_matches_top_k(spark, monkeypatch):
+    from attrition.operators import sampling
+
+    df = spark.range(600).select("id").repartition(5)
+    small = sorted(r["id"] for r in sampling.choose_k(df, ["id"], 57, seed=7).collect())
+    monkeypatch.setattr(sampling, "TOPK_MAX", 5)
+    monkeypatch.setattr(quantiles, "FETCH_MAX", 40)
+    monkeypatch.setattr(quantiles, "EDGES_PER_ROUND", 10)
+    large = sorted(r["id"] for r in sampling.choose_k(df, ["id"], 57, seed=7).collect())
+    assert large == small and len(large) == 57
+    assert sampling.choose_k(df, ["id"], 1000, seed=7).count() == 600
