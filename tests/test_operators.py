@@ -300,3 +300,15 @@ def test_large_k_selection_matches_top_k(spark, monkeypatch):
     large = sorted(r["id"] for r in sampling.choose_k(df, ["id"], 57, seed=7).collect())
     assert large == small and len(large) == 57
     assert sampling.choose_k(df, ["id"], 1000, seed=7).count() == 600
+
+
+def test_rebalance_copies_and_oversample(spark):
+    from attrition.operators.sampling import oversample, rebalance_copies
+
+    df = spark.createDataFrame([(i, 1 if i < 3 else 0) for i in range(20)], "id long, label int")
+    copies = rebalance_copies(df)
+    got = {r["id"]: r["copies"] for r in copies.collect()}
+    assert {got[i] for i in range(3)} == {17 // 3} and {got[i] for i in range(3, 20)} == {1}
+    assert oversample(copies).count() == 3 * (17 // 3) + 17
+    none = rebalance_copies(spark.createDataFrame([(i, 0) for i in range(5)], "id long, label int"))
+    assert {r["copies"] for r in none.collect()} == {1}
