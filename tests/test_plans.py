@@ -88,3 +88,35 @@ def test_churn_events_dates_are_yes_snapshots(spark, base):
     assert events.filter(F.col("yes_snapshots") < 1).count() == 0
     assert events.count() == spark.read.parquet(f"{base}/subscriber_rows.parquet").filter(
         "Churn = 'Yes' AND customerID IS NOT NULL").select("customerID").distinct().count()
+
+
+def test_generator_queries_meet_their_error_bounds(spark, base):
+    from attrition.plans import generated
+
+    n = spark.read.parquet(f"{base}/generated_customers.parquet").count()
+    tenure = {r["tenure"]: r["count"] for r in generated.gen_uniform_int(spark, base).groupBy("tenure").count().collect()}
+    assert sorted(tenure) == list(range(1, 73))
+    q = 1 / 72
+    assert all(abs(c - n * q) <= 4 * math.sqrt(n * q * (1 - q)) for c in tenure.values())
+
+    m = generated.gen_clipped_normal(spark, base).agg(
+        F.avg((F.col("MonthlyCharges") == 18.25).cast("double")).alias("low"),
+        F.avg((F.col("MonthlyCharges") == 118.75).cast("double")).alias("high"),
+        F.avg("MonthlyCharges").alias("mean"), F.min("MonthlyCharges").alias("lo"), F.max("MonthlyCharges").alias("hi"),
+    ).first()
+    assert abs(m["low"] - 0.061) <= 4 * math.sqrt(0.061 * 0.939 / n)
+    assert abs(m["high"] - 0.036) <= 4 * math.sqrt(0.036 * 0.964 / n)
+    assert abs(m["mean"] - 65.1) <= 4 * 30 / math.sqrt(n) and m["lo"] >= 18.25 and m["hi"] <= 118.75
+
+    src = spark.read.parquet(f"{base}/generated_customers.parquet")
+    resid = generated.gen_noisy_product(spark, base).join(src, "id").filter(F.col("total") > 18.8).select(
+        (F.col("total") - F.col("tenure") * F.col("MonthlyCharges")).alias("r")
+    ).agg(F.count(F.lit(1)).alias("m"), F.avg("r").alias("mean"), F.stddev_pop("r").alias("sd")).first()
+    assert abs(resid["mean"]) <= 4 * 200 / math.sqrt(resid["m"]) and abs(resid["sd"] - 200) <= 10
+
+    labels = generated.gen_logistic_label(spark, base).join(src.select("id", "Contract"), "id")
+    for group in [labels] + [labels.filter(F.col("Contract") == c) for c in ("Month-to-month", "One year", "Two year")]:
+        g = group.agg(
+            F.count_if(F.col("label") == "Yes").alias("yes"), F.sum("p").alias("sp"), F.sum(F.col("p") * (1 - F.col("p"))).alias("v")
+        ).first()
+        assert abs(g["yes"] - g["sp"]) <= 4 * math.sqrt(g["v"])
