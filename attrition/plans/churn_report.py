@@ -138,14 +138,14 @@ def churn_report_extract_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn_report(tables.subscriber_rows(spark, base_dir), spec, EXTRACT_SEED, "csv")
 
 
-def churn_report_generated(spark: SparkSession, base_dir: str) -> DataFrame:
+def churn_report_generated(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Generated-data job over the ids of the stored generated customers."""
-    return run_generated_job(tables.generated_customers(spark, base_dir).select("id"), out_dir=None)
+    return run_generated_job(tables.generated_customers(spark, base_dir).select("id"), out_dir=out_dir)
 
 
-def churn_report_generated_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def churn_report_generated_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Generated-data model and 7-row report on the stored generated_customers table."""
-    return churn_report(tables.generated_customers(spark, base_dir), GENERATED_SPEC, GENERATED_SEED, "generated")
+    return churn_report(tables.generated_customers(spark, base_dir), GENERATED_SPEC, GENERATED_SEED, "generated", out_dir)
 
 
 def latest_state_rows(spark: SparkSession, base_dir: str, spec: ChurnSpec) -> DataFrame:
@@ -154,10 +154,10 @@ def latest_state_rows(spark: SparkSession, base_dir: str, spec: ChurnSpec) -> Da
     return newest_snapshot(tables.subscriber_rows(spark, base_dir).select(*dict.fromkeys(cols)))
 
 
-def churn_report_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
+def churn_report_latest_state(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Main job's model and report on one row per subscriber: their newest snapshot."""
     spec = spec_from_roles(tables.feature_roles(spark, base_dir), key=("customerID",))
-    return churn_report(latest_state_rows(spark, base_dir, spec), spec, EXTRACT_SEED, "csv")
+    return churn_report(latest_state_rows(spark, base_dir, spec), spec, EXTRACT_SEED, "csv", out_dir)
 
 
 def churn_report_by_contract(spark: SparkSession, base_dir: str) -> DataFrame:
