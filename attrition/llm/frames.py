@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +30,9 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 
-def nested(df: DataFrame, **inputs: Column) -> DataFrame:
-    """All columns of `df` as the struct `row`, beside the named inputs; no names can clash."""
-    whole = F.struct(*[F.col(f"`{name}`") for name in df.columns]) if df.columns else F.struct()
+def nested(df: DataFrame, leave_out: str | None = None, **inputs: Column) -> DataFrame:
+    """All columns of `df` but one as the struct `row`, beside the named inputs; no names can clash."""
+    whole = F.struct(*[F.col(f"`{name}`") for name in df.columns if name != leave_out])
     return df.select(whole.alias("row"), *[value.alias(name) for name, value in inputs.items()])
 
 
@@ -39,3 +41,12 @@ def unnested(df: DataFrame, **results: Column) -> DataFrame:
     names = [n for n in df.schema["row"].dataType.names if n.lower() not in {r.lower() for r in results}]
     kept = [F.col("row").getField(n).alias(n) for n in names]
     return df.select(*kept, *[value.alias(name) for name, value in results.items()])
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Arrow batches in smaller parts, so that what a task builds from long texts stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+        del batch
+        pa.default_memory_pool().release_unused()

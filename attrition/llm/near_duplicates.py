@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from attrition.llm.bytehash import TextHasher, mix, word_bounds
 from attrition.llm.components import connected_components
-from attrition.llm.frames import nested, shared_folder, stored, unnested
+from attrition.llm.frames import nested, shared_folder, slices, stored, unnested
 from attrition.sources.tables import read_table
 
 WORDS = 5
@@ -70,7 +70,7 @@ def sketch(elements: np.ndarray) -> np.ndarray:
 
 
 def sketch_texts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         nodes, sizes, registers, bands = [], [], [], []
         for text in batch.column("text"):
             found = shingles(text.as_buffer() if text.is_valid else b"", words)

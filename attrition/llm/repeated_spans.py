@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attrition.llm.bytehash import TextHasher, mix
-from attrition.llm.frames import nested, shared_folder, stored, unnested
+from attrition.llm.frames import nested, shared_folder, slices, stored, unnested
 from attrition.sources.tables import read_table
 
 LENGTH = 400
@@ -69,7 +69,7 @@ def anchors_of(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ..
 def find_anchors(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("text_key", pa.binary()), ("gram", pa.int64()), ("around", pa.int64()),
                         ("anchor", pa.int32()), ("low", pa.int32()), ("high", pa.int32())])
-    for batch in batches:
+    for batch in slices(batches):
         keys, found, counts = [], [], []
         for key, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             data = np.frombuffer(content.as_buffer(), dtype=np.uint8)
@@ -166,30 +166,31 @@ def cut_contexts(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Dat
 
 def cut_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Adds the merged spans and the remaining bytes to rows that hold a text and its repeated starts."""
-    for batch in batches:
-        kept, spans = [], []
-        for content, found in zip(batch.column("content").to_pylist(), batch.column("found").to_pylist(), strict=True):
+    span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    for batch in slices(batches):
+        kept, spans, sizes = [], [], []
+        for text, found in zip(batch.column("content"), batch.column("found").to_pylist(), strict=True):
+            content = memoryview(text.as_buffer())
             merged: list[list[int]] = []
             for low, high in sorted((f["low"], f["high"] + length) for f in found or ()):
                 if merged and low <= merged[-1][1]:
                     merged[-1][1] = max(merged[-1][1], high)
                 else:
                     merged.append([low, high])
-            edges = [0, *[edge for span in merged for edge in span], len(content)]
+            edges = [0, *[edge for pair in merged for edge in pair], len(content)]
             kept.append(b"".join(content[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
             spans.append([{"start": a, "end": b} for a, b in merged])
-        span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+            sizes.append(len(content))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("row"), pa.array(kept, pa.binary()), pa.array(spans, span),
-             pa.array([len(c) for c in batch.column("content").to_pylist()], pa.int64())],
+            [batch.column("row"), pa.array(kept, pa.binary()), pa.array(spans, span), pa.array(sizes, pa.int64())],
             names=["row", "kept", "spans", "n_bytes"])
 
 
 def remove_repeated_spans(df: DataFrame, text: str = "text", length: int = LENGTH, gram: int = GRAM,
                           bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
-    """All rows and columns of `df`, with the repeated byte spans of `text` found and cut out.
+    """All rows of `df`, with the repeated byte spans of `text` found and cut out.
 
-    Adds `kept` (binary, the remaining UTF-8 bytes), `removed_spans` (array of start, end in bytes;
+    In place of `text` it has `kept` (binary, the remaining UTF-8 bytes), `removed_spans` (array of start, end in bytes;
     maximal and in order) and `n_bytes` (long, the text's size). A null text counts as empty. Texts
     under `length` bytes lose nothing. Copies of a text, repeated rows included, are repeats of each
     other. Columns of these names are replaced; an empty table gives an empty result. The spans may
@@ -230,7 +231,7 @@ def remove_repeated_spans(df: DataFrame, text: str = "text", length: int = LENGT
                                  (F.col("anchor") + F.col("s.lasts")).alias("high")).alias("f")))
     found = found.groupBy("text_key").agg(F.collect_set("f").alias("found"))
 
-    rows = nested(df, text_key=F.unhex(F.md5(content)), content=content).join(found, "text_key", "left")
+    rows = nested(df, leave_out=text, text_key=F.unhex(F.md5(content)), content=content).join(found, "text_key", "left")
     row_type = rows.schema["row"].dataType
     span = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
     schema = T.StructType([T.StructField("row", row_type), T.StructField("kept", T.BinaryType()),

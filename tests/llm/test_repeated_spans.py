@@ -49,6 +49,6 @@ def test_odd_tables(spark):
     rows = [(None, "x" * 40 + "y", 1, "k"), (None, "x" * 40 + "y", 1, "k"), (3, None, None, None)]
     df = spark.createDataFrame(rows, "id int, text string, kept int, gram string")
     result = remove_repeated_spans(df, length=40, gram=8)
-    assert result.columns == ["id", "text", "gram", "kept", "removed_spans", "n_bytes"]
+    assert result.columns == ["id", "gram", "kept", "removed_spans", "n_bytes"]
     assert sorted(bytes(r.kept) for r in result.collect()) == [b"", b"", b""]
     assert remove_repeated_spans(df.limit(0), length=40, gram=8).count() == 0
