@@ -10,6 +10,8 @@ it is cut into sequences whose lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,14 +29,18 @@ GROUP_ROWS = 2000
 CACHED_WORDS = 400_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+# ASCII letters, then ASCII punctuation.
+WORD_AND_TAIL = re.compile(r"([A-Za-z]+)([!-/:-@\[-`{-~]*)")
+
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class WordTokenizer:
     """Token ids of texts as little-endian 32-bit integers, with recent words kept.
 
-    Only for tokenizers that drop white space and never look across it, so that a text's ids are those
-    of its words in order.
+    Only for tokenizers that ignore white space and letter case, never look across white space, and
+    split letters from punctuation. A text's ids are then those of its words in order, and those of an
+    ASCII word with a tail of punctuation are the ids of the word in lower case, then of the tail.
     """
 
     def __init__(self, definition: str):
@@ -42,14 +48,21 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        split = {word: (m[1].lower(), m[2]) if (m := WORD_AND_TAIL.fullmatch(word)) else (word,) for word in words}
+        new = list({part for parts in split.values() for part in parts}.difference(self.parts))
+        for part, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.parts[part] = struct.pack(f"<{len(encoding.ids)}I", *encoding.ids)
+        self.words |= {word: b"".join([self.parts[p] for p in parts]) for word, parts in split.items()}
 
     def ids(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        new = list(set().union(*split).difference(self.words))
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.words[word] = b"".join(i.to_bytes(4, "little") for i in encoding.ids)
+        for kept in (self.words, self.parts):
+            if len(kept) > CACHED_WORDS:
+                kept.clear()
+        self._learn(set().union(*split).difference(self.words))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
@@ -134,7 +147,7 @@ def pack_documents(df: DataFrame, tokenizer_path: str, text: str = "text", lengt
     little-endian), `doc_tokens`, `sequence_id` and `offset`. Every id is in exactly one piece. Repeated
     rows are documents of their own. Columns with the results' names are replaced.
 
-    The tokenizer file must be one whose ids never depend on white space or on text beyond it.
+    The tokenizer file must be one that `WordTokenizer` can serve.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = df.sparkSession.sparkContext.broadcast(file.read())
