@@ -216,14 +216,15 @@ def benchmark_blocks(benchmark: DataFrame, item: str, text: str, block_words: in
 
 
 def find_benchmark_passages(df: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
-                            item_text: str = "text", window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
+                            item_text: str = "text", window: int = WINDOW, block_words: int = BLOCK_WORDS,
+                            cut: bool = False) -> DataFrame:
     """All rows and columns of `df`, with the benchmark windows found in `text`.
 
     A window is `window` consecutive words of an item; a shorter item is one window. Adds `n_words`
     (long), `hits` (array of first_word, last_word and their start and end in UTF-8 bytes; merged and in
     order) and `items` (sorted item names as text). A null or empty text has no words, and a null or
     wordless item no window. Repeated rows and items give repeated or equal results. Columns with the
-    results' names are replaced.
+    results' names are replaced. With `cut`, the hits are also cut out of `text` itself.
     """
     context = df.sparkSession.sparkContext
     blocks = [context.broadcast(Phrases(b, window)) for b in benchmark_blocks(benchmark, item, item_text, block_words)]
@@ -238,11 +239,17 @@ def find_benchmark_passages(df: DataFrame, benchmark: DataFrame, text: str = "te
                 for one, more in zip(found, search_shard(batch, block.value), strict=True):
                     one["hits"], one["items"] = union_hits(one["hits"], more["hits"]), sorted({*one["items"], *more["items"]})
             columns = [pa.array([f[name] for f in found], kind) for name, kind in kinds.items()]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *columns], names=["row", *kinds])
+            left = [without_hits(t.as_py(), f["hits"]) if cut and f["hits"] else None for t, f in zip(batch.column("text"), found, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *columns, pa.array(left, pa.string())], names=["row", *kinds, "left"])
 
     rows = nested(df, text=F.col(f"`{text}`"))
-    result = rows.mapInArrow(search, T.StructType([rows.schema["row"], *FOUND.fields]))
-    return unnested(result, n_words=F.col("n_words"), hits=F.col("hits"), items=F.col("items"))
+    result = rows.mapInArrow(search, T.StructType([rows.schema["row"], *FOUND.fields, T.StructField("left", T.StringType())]))
+    found = unnested(result, n_words=F.col("n_words"), hits=F.col("hits"), items=F.col("items"))
+    if cut:
+        remaining = F.coalesce("left", F.col("row").getField(text)).alias(text)
+        kept = [remaining if c == text else F.col("row").getField(c).alias(c) for c in found.columns[:-3]]
+        return result.select(*kept, "n_words", "hits", "items")
+    return found
 
 
 def without_hits(text: str, hits: list | None) -> str | None:

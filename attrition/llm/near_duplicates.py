@@ -307,6 +307,18 @@ def _with_groups(df, text, key, words, sketches, keys):
     return unnested(rows, n_shingles=size, component_id=component, kept=F.col("key").eqNullSafe(component))
 
 
+def keep_one_per_group(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The rows of `df` without near duplicates: of each group the row with the smallest key.
+
+    Where keys repeat or are null, the text's digest decides, and of equal rows one stays. Texts without
+    words are no duplicates of each other unless their keys are equal too.
+    """
+    order = F.struct(F.col(f"`{key}`").isNull().alias("missing"), F.col(f"`{key}`").alias("key"), F.md5(text).alias("digest"))
+    rows = nested(df, text=F.col(f"`{text}`"), order=order)
+    kept = near_duplicate_groups(rows, key="order").filter("kept").dropDuplicates(["order"])
+    return unnested(kept)
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, the group of texts that share 80 % of their four-word shingles, and whether it is kept."""
     documents = read_table(spark, base_dir, "documents").select("doc_id", "text")

@@ -164,7 +164,14 @@ def cut_contexts(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Dat
         yield pd.DataFrame(rows, columns=["gram", "around", "before", "content"])
 
 
-def cut_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def character_edge(content: memoryview, at: int, step: int) -> int:
+    """The nearest start of a UTF-8 character, or the text's end, from `at` in the step's direction."""
+    while at < len(content) and content[at] & 0xC0 == 0x80:
+        at += step
+    return at
+
+
+def cut_spans(batches: Iterator[pa.RecordBatch], length: int, whole_characters: bool) -> Iterator[pa.RecordBatch]:
     """Adds the merged spans and the remaining bytes to rows that hold a text and its repeated starts."""
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     for batch in slices(batches):
@@ -172,7 +179,10 @@ def cut_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         for text, found in zip(batch.column("content"), batch.column("found").to_pylist(), strict=True):
             content = memoryview(text.as_buffer())
             merged: list[list[int]] = []
-            for low, high in sorted((f["low"], f["high"] + length) for f in found or ()):
+            ranges = sorted((f["low"], f["high"] + length) for f in found or ())
+            if whole_characters:
+                ranges = [(character_edge(content, low, -1), character_edge(content, high, 1)) for low, high in ranges]
+            for low, high in ranges:
                 if merged and low <= merged[-1][1]:
                     merged[-1][1] = max(merged[-1][1], high)
                 else:
@@ -187,14 +197,14 @@ def cut_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
 
 
 def remove_repeated_spans(df: DataFrame, text: str = "text", length: int = LENGTH, gram: int = GRAM,
-                          bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
+                          bucket_limit: int = BUCKET_LIMIT, whole_characters: bool = False) -> DataFrame:
     """All rows of `df`, with the repeated byte spans of `text` found and cut out.
 
     In place of `text` it has `kept` (binary, the remaining UTF-8 bytes), `removed_spans` (array of start, end in bytes;
     maximal and in order) and `n_bytes` (long, the text's size). A null text counts as empty. Texts
     under `length` bytes lose nothing. Copies of a text, repeated rows included, are repeats of each
     other. Columns of these names are replaced; an empty table gives an empty result. The spans may
-    cut a multi-byte character.
+    cut a multi-byte character, unless `whole_characters` extends them to whole ones.
     """
     spark, folder = df.sparkSession, shared_folder(df.sparkSession)
     content = F.encode(F.coalesce(F.col(f"`{text}`"), F.lit("")), "UTF-8")
@@ -236,7 +246,7 @@ def remove_repeated_spans(df: DataFrame, text: str = "text", length: int = LENGT
     span = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
     schema = T.StructType([T.StructField("row", row_type), T.StructField("kept", T.BinaryType()),
                            T.StructField("spans", T.ArrayType(span)), T.StructField("n_bytes", T.LongType())])
-    result = rows.select("row", "content", "found").mapInArrow(lambda b: cut_spans(b, length), schema)
+    result = rows.select("row", "content", "found").mapInArrow(lambda b: cut_spans(b, length, whole_characters), schema)
     return unnested(result, kept=F.col("kept"), removed_spans=F.col("spans"), n_bytes=F.col("n_bytes"))
 
 

@@ -24,8 +24,8 @@ from attrition.sources.tables import read_table
 WINDOW = 32
 # Labelled texts per class, and windows of each, that the network is learned from.
 SAMPLE_ROWS = 1500
-SAMPLE_WINDOWS = 3
-EPOCHS = 12
+SAMPLE_WINDOWS = 2
+ROUNDS, EPOCHS = 4, 4
 WINDOWS_AT_ONCE = 8192
 
 
@@ -57,13 +57,16 @@ class ToxicityModel:
         halves = np.arange(len(texts)) % 3 > 0
         self.network = GatedNetwork()
         hashes, prefixes, windows, valid, owner = text_windows([t for t, h in zip(texts, halves, strict=True) if h])
-        order = np.random.default_rng(3).permutation(len(owner))
-        order = order[np.argsort(owner[order], kind="stable")]
-        place = np.arange(len(owner)) - np.searchsorted(owner[order], owner[order])
-        chosen = order[place < SAMPLE_WINDOWS]
         words, grams = slots(hashes, prefixes)
-        self.network.train(words[windows[:, chosen]], grams[windows[:, chosen]], valid[:, chosen],
-                           labels[halves][owner[chosen]].astype(np.float32), EPOCHS)
+        y = labels[halves].astype(np.float32)
+        # A toxic text has harmless windows too. After a first round over random windows, the windows of
+        # each text that look most toxic are used: in toxic texts the likely cause, in others the hardest.
+        rank = np.random.default_rng(3).random(len(owner))
+        for _ in range(ROUNDS):
+            order = np.lexsort((-rank, owner))
+            chosen = order[np.arange(len(owner)) - np.searchsorted(owner[order], owner[order]) < SAMPLE_WINDOWS]
+            self.network.train(words[windows[:, chosen]], grams[windows[:, chosen]], valid[:, chosen], y[owner[chosen]], EPOCHS)
+            rank = self.window_odds(hashes, prefixes, windows, valid)
 
         rest = ~halves if len(set(labels[~halves].tolist())) == 2 else halves | True
         x = self.text_features([t for t, r in zip(texts, rest, strict=True) if r])
@@ -76,11 +79,14 @@ class ToxicityModel:
             curve = (x * (weight * chance * (1 - chance))[:, None]).T @ x + 0.1 * np.eye(len(self.weights))
             self.weights -= np.linalg.solve(curve, x.T @ (weight * (chance - y)) + 0.1 * self.weights)
 
-    def text_features(self, texts: list[bytes]) -> np.ndarray:
-        hashes, prefixes, windows, valid, owner = text_windows(texts)
+    def window_odds(self, hashes: np.ndarray, prefixes: np.ndarray, windows: np.ndarray, valid: np.ndarray) -> np.ndarray:
         projections = self.network.projections(*slots(hashes, prefixes))
-        parts = [slice(a, a + WINDOWS_AT_ONCE) for a in range(0, len(owner), WINDOWS_AT_ONCE)]
-        chance = sigmoid(np.concatenate([self.network.scores(projections, windows[:, p], valid[:, p]) for p in parts]).astype(np.float64))
+        parts = [slice(a, a + WINDOWS_AT_ONCE) for a in range(0, windows.shape[1], WINDOWS_AT_ONCE)]
+        return np.concatenate([self.network.scores(projections, windows[:, p], valid[:, p]) for p in parts])
+
+    def text_features(self, texts: list[bytes]) -> np.ndarray:
+        *inputs, owner = text_windows(texts)
+        chance = sigmoid(self.window_odds(*inputs).astype(np.float64))
         first = np.searchsorted(owner, np.arange(len(texts)))
         counts = np.diff(np.append(first, len(owner)))
         highest, mean = np.maximum.reduceat(chance, first), np.add.reduceat(chance, first) / counts
