@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent: '12', '-3.5', '.5', '1e3'.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A plain decimal: optional sign, digits, optional point and digits -- no exponent.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 
 def _as_col(c) -> Column:

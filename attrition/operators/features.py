@@ -23,10 +23,10 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols, HasRelativeError
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from attrition.operators.common import BROADCAST_MAX_ROWS
+from attrition.operators.common import small_table
 from attrition.operators.quantiles import approx_median, lower_median
 
 
@@ -119,48 +119,20 @@ def string_index_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def vocabulary_maps(vocabulary: DataFrame, max_levels: int = BROADCAST_MAX_ROWS) -> dict[str, tuple[int, dict]]:
-    """Fitted vocabulary on the driver: {column: (level count k, {level: index})}.
-
-    Like MLlib's fitted indexer, this is state bounded by category
-    cardinality; the size is checked before it is fetched.
-    """
-    rows = vocabulary.select("column_name", "level", "level_index").limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"vocabulary has over {max_levels} levels; index only categorical columns")
-    out: dict[str, tuple[int, dict]] = {}
-    for r in rows:
-        k, levels = out.get(r["column_name"], (0, {}))
-        if r["level"] is None:
-            k = r["level_index"]
-        else:
-            levels[r["level"]] = r["level_index"]
-        out[r["column_name"]] = (k, levels)
-    return out
-
-
-def hot_slot(col: str, levels: dict) -> Column:
-    """Index of the column's value among ``levels``; null for a null or unseen value."""
-    if not levels:
-        return F.lit(None).cast("int")
-    pairs = [F.lit(x) for kv in sorted(levels.items(), key=lambda kv: kv[1]) for x in kv]
-    value = F.col(col).cast("string")
-    return F.when(value.isNull(), F.lit(None).cast("int")).otherwise(F.try_element_at(F.create_map(*pairs), value).cast("int"))
-
-
 def one_hot_table(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str], key: Sequence[str]) -> DataFrame:
     """(key..., column_name, width, hot_slot) for each row and categorical column.
 
     width is the column's level count k (the unseen slot is dropped); hot_slot
     is the level's index, or null for a null or unseen value (all zeros).  The
-    vocabulary becomes literal map lookups, so encoding is a narrow projection:
-    no join, no shuffle.
+    rows' values are joined with the vocabulary, which is broadcast when it is
+    small and shuffled otherwise, so a column may have any number of levels.
     """
-    maps = vocabulary_maps(vocabulary)
-    entries = []
-    for c in columns:
-        k, levels = maps.get(c, (0, {}))
-        entries.append(
-            F.struct(F.lit(c).alias("column_name"), F.lit(int(k)).cast("int").alias("width"), hot_slot(c, levels).alias("hot_slot"))
-        )
-    return rows.select(*key, F.inline(F.array(*entries)))
+    small = small_table(vocabulary)
+    vocabulary = vocabulary if small is None else F.broadcast(small)
+    slots = vocabulary.filter(F.col("level").isNotNull()).select("column_name", "level", F.col("level_index").alias("hot_slot"))
+    # One row per column: the null row's index is the level count.
+    widths = vocabulary.filter(F.col("level").isNull()).select("column_name", F.col("level_index").alias("width"))
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in columns])
+    values = rows.select(*key, F.inline(cells))
+    return values.join(F.broadcast(widths), "column_name", "left").join(slots, ["column_name", "level"], "left").select(
+        *key, "column_name", F.coalesce("width", F.lit(0)).cast("int").alias("width"), "hot_slot")

@@ -5,48 +5,48 @@ assembly and an unregularised logistic regression, so the fitted
 ``PipelineModel`` accepts raw rows.  Every stage learns from the rows given
 to ``fit`` only; applying it to other rows uses that fitted state.
 
-The classifier is :class:`~attrition.operators.logistic.NewtonLogisticRegression`:
-maximum likelihood with intercept and no regularisation (an L2 penalty on
-request, as in the cross-validated search), in about ten distributed passes.
-``logistic_regression`` builds MLlib's L-BFGS ``LogisticRegression`` with the
-same settings for callers who want elastic-net penalties.  One-hot blocks can be
+The classifier is MLlib's ``GeneralizedLinearRegression`` of the binomial family
+with a logit link: maximum likelihood with intercept and no regularisation, by
+iteratively reweighted least squares.  ``penalised_logistic_regression`` is MLlib's
+``LogisticRegression``, for the cross-validated search.  One-hot blocks can be
 collinear with the intercept, so weights need not be unique, but the fitted
 probabilities are; compare probabilities, not weights.
+
+Where a category level or all rows have one class only, the likelihood has no
+maximum and the weights grow until the step limit.  Probabilities are then near
+0 or 1 as they should be, and a warning says that the fit did not converge.
 """
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrition.operators.features import MedianImputer
-from attrition.operators.logistic import NewtonLogisticRegression
 from attrition.plans.roles import ChurnSpec
 
-# L-BFGS settings for MLlib fits: tight convergence so probabilities are stable.
-LR_TOLERANCE = 1e-10
-LR_MAX_ITER = 500
-
-
-def logistic_regression(features: str = "features", label: str = "label", **overrides) -> LogisticRegression:
-    params = dict(
-        featuresCol=features,
-        labelCol=label,
-        regParam=0.0,
-        elasticNetParam=0.0,
-        fitIntercept=True,
-        standardization=True,
-        threshold=0.5,
-        tol=LR_TOLERANCE,
-        maxIter=LR_MAX_ITER,
+FIT_TOLERANCE = 1e-10
+FIT_STEPS = 50
+
+
+def logistic_classifier(label: str = "label", tolerance: float = FIT_TOLERANCE) -> list:
+    """Stages that add ``probability``, ``margin`` (log-odds) and the 0/1 ``prediction``, 1 above one half."""
+    regression = GeneralizedLinearRegression(
+        family="binomial", link="logit", featuresCol="features", labelCol=label, predictionCol="probability",
+        linkPredictionCol="margin", fitIntercept=True, regParam=0.0, tol=tolerance, maxIter=FIT_STEPS,
     )
-    params.update(overrides)
-    return LogisticRegression(**params)
+    return [regression, SQLTransformer(statement="SELECT *, CAST(probability > 0.5 AS DOUBLE) AS prediction FROM __THIS__")]
+
+
+def penalised_logistic_regression() -> LogisticRegression:
+    return LogisticRegression(featuresCol="features", labelCol="label", standardization=True, tol=1e-8, maxIter=500)
 
 
 def feature_stages(spec: ChurnSpec, relative_error: float = 0.0) -> list:
@@ -75,8 +75,17 @@ def feature_stages(spec: ChurnSpec, relative_error: float = 0.0) -> list:
 
 
 def churn_pipeline(spec: ChurnSpec, relative_error: float = 0.0, classifier=None) -> Pipeline:
-    clf = classifier if classifier is not None else NewtonLogisticRegression()
-    return Pipeline(stages=feature_stages(spec, relative_error) + [clf])
+    final = [classifier] if classifier is not None else logistic_classifier()
+    return Pipeline(stages=feature_stages(spec, relative_error) + final)
+
+
+def fit_reported(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
+    """Fit, and warn where the logistic regression stopped at its step limit."""
+    model = pipeline.fit(rows)
+    for stage in model.stages:
+        if isinstance(stage, GeneralizedLinearRegressionModel) and stage.summary.numIterations >= stage.getMaxIter():
+            warnings.warn(f"the logistic regression did not converge in {stage.getMaxIter()} steps", stacklevel=2)
+    return model
 
 
 def spread_for_passes(df: DataFrame) -> DataFrame:
@@ -85,7 +94,9 @@ def spread_for_passes(df: DataFrame) -> DataFrame:
     A small input read from one file lands in one partition, and every pass
     of an iterative fit would then run on one core.  Data that already has
     as many partitions as the cluster's default parallelism -- any large
-    input -- is left as it is, so no shuffle is added at scale.
+    input -- is left as it is, so no shuffle is added at scale.  Only for rows
+    that come straight from a scan: counting the partitions of shuffled rows
+    would run the shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
@@ -95,23 +106,13 @@ def fit_persisted(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     """Fit with the training rows persisted for the fit's several passes, then release them."""
     cached = spread_for_passes(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return pipeline.fit(cached)
+        return fit_reported(pipeline, cached)
     finally:
         cached.unpersist()
 
 
-def churn_probability(col: str = "probability") -> Column:
-    """Probability of class 1 from MLlib's probability vector."""
-    return vector_to_array(F.col(col)).getItem(1)
-
-
-def margin(col: str = "rawPrediction") -> Column:
-    """Margin (log-odds of class 1) from MLlib's raw prediction vector."""
-    return vector_to_array(F.col(col)).getItem(1)
-
-
-def classifier_of(model: PipelineModel):
-    return model.stages[-1]
+def classifier_of(model: PipelineModel) -> GeneralizedLinearRegressionModel:
+    return next(s for s in model.stages if isinstance(s, GeneralizedLinearRegressionModel))
 
 
 def fit_one_feature(df: DataFrame, feature: str, label: str = "label") -> tuple[float, float]:
@@ -119,7 +120,7 @@ def fit_one_feature(df: DataFrame, feature: str, label: str = "label") -> tuple[
     data = VectorAssembler(inputCols=[feature], outputCol="features").transform(
         df.select(F.col(feature).cast("double").alias(feature), F.col(label).cast("double").alias(label))
     )
-    model = NewtonLogisticRegression(labelCol=label, tol=1e-12).fit(data)
+    model = logistic_classifier(label, tolerance=1e-12)[0].fit(data)
     return float(model.intercept), float(model.coefficients[0])
 
 

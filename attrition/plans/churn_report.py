@@ -27,7 +27,8 @@ from pyspark.sql.utils import AnalysisException
 from attrition.functions.cleaning import binary_label, to_number
 from attrition.operators.extracts import newest_snapshot
 from attrition.operators.metrics import evaluate, metrics_report
-from attrition.operators.model import churn_pipeline, fit_persisted, spread_for_passes
+from attrition.operators.model import churn_pipeline, fit_persisted, fit_reported, spread_for_passes
+from attrition.operators.sampling import oversample, rebalance_copies
 from attrition.operators.split import train_test_split
 from attrition.plans.generated import generate_customers
 from attrition.plans.roles import GENERATED_SPEC, ChurnSpec, spec_from_roles
@@ -38,7 +39,6 @@ EXTRACT_SEED = 1234
 GENERATED_SEED = 42
 GENERATED_MISSING = 11
 EXTRACT_REPORT_DIR = "churn_model_report"
-CONTRACT_LEVELS_MAX = 10_000
 GENERATED_REPORT_DIR = "churn_model_report_professional"
 
 
@@ -76,31 +76,38 @@ class ChurnRun:
             self.cached.unpersist()
 
 
-def fit_and_score(df: DataFrame, spec: ChurnSpec, seed: int, classifier=None, keep_cached: bool = False) -> ChurnRun:
+def fit_and_score(df: DataFrame, spec: ChurnSpec, seed: int, classifier=None, keep_cached: bool = False,
+                  scanned: bool = True, rebalance: bool = False) -> ChurnRun:
     """Clean, split on the key hash, fit on training rows, score test rows.
 
     With ``keep_cached`` the prepared rows are persisted once, spread over the
     cores, and both sides are filters of them: the fit's passes and the
     scoring pass read the cache instead of re-reading and re-parsing the
     source.  The caller then calls ``release`` once its results are computed.
+    ``rebalance`` repeats the churners among the training rows until the classes
+    are about even; the test rows stay as they are.
+    ``scanned`` tells that ``df`` comes straight from a scan, not from a shuffle.
     """
     rows = prepare(df, spec)
     cached = None
     if keep_cached:
-        cached = spread_for_passes(rows).persist(StorageLevel.MEMORY_AND_DISK)
+        cached = (spread_for_passes(rows) if scanned else rows).persist(StorageLevel.MEMORY_AND_DISK)
         rows = cached
     train, test = train_test_split(rows, spec.key, seed)
+    if rebalance:
+        train = oversample(rebalance_copies(train)).drop("copies")
     pipeline = churn_pipeline(spec, classifier=classifier)
-    model = pipeline.fit(train) if keep_cached else fit_persisted(pipeline, train)
+    model = fit_reported(pipeline, train) if keep_cached else fit_persisted(pipeline, train)
     scored = model.transform(test)
     return ChurnRun(model, train, test, scored, evaluate(scored), cached)
 
 
 def churn_report(
-    df: DataFrame, spec: ChurnSpec, seed: int, layout: str, out_dir: str | None = None, classifier=None
+    df: DataFrame, spec: ChurnSpec, seed: int, layout: str, out_dir: str | None = None, classifier=None,
+    scanned: bool = True, rebalance: bool = False,
 ) -> DataFrame:
     """Fit, score and reduce to the (Metric, Value) report; written to ``out_dir`` if given."""
-    run = fit_and_score(df, spec, seed, classifier=classifier, keep_cached=True)
+    run = fit_and_score(df, spec, seed, classifier=classifier, keep_cached=True, scanned=scanned, rebalance=rebalance)
     try:
         numbers = run.metrics.first()
     finally:
@@ -112,15 +119,21 @@ def churn_report(
     return report
 
 
+def keyed_by_text(df: DataFrame, spec: ChurnSpec) -> tuple[DataFrame, ChurnSpec]:
+    """Extract rows with their own text as split key, as a CSV row has no stored key.
+
+    The split is then the same for any file layout, and for the stored table of the same rows, and
+    repeated lines fall on one side.  A CSV file can't tell empty text from null, so both are null here.
+    """
+    cells = [F.nullif(F.col(c).cast("string"), F.lit("")).alias(c) for c in tables.EXTRACT_COLUMNS]
+    return df.withColumn("_row", F.to_json(F.struct(*cells))), ChurnSpec(**{**spec.__dict__, "key": ("_row",)})
+
+
 def run_extract_job(spark: SparkSession, csv_path: str, roles: DataFrame, out_dir: str | None = EXTRACT_REPORT_DIR) -> DataFrame:
     """Main job: headed CSV extract -> 8-row report (written to ``out_dir`` if given)."""
     spec = spec_from_roles(roles)
     df = read_csv(spark, csv_path)
-    spec = ChurnSpec(**{**spec.__dict__, "key": ("_row",)})
-    # A CSV row has no stored key; its full text is the split key, so the split
-    # is the same for any file layout and repeated lines fall on one side.
-    keyed = df.withColumn("_row", F.to_json(F.struct(*[F.col(c) for c in df.columns])))
-    return churn_report(keyed, spec, EXTRACT_SEED, "csv", out_dir)
+    return churn_report(*keyed_by_text(df, spec), EXTRACT_SEED, "csv", out_dir)
 
 
 def run_generated_job(ids: DataFrame, out_dir: str | None = GENERATED_REPORT_DIR, seed: int = GENERATED_SEED) -> DataFrame:
@@ -138,6 +151,12 @@ def churn_report_extract_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn_report(tables.subscriber_rows(spark, base_dir), spec, EXTRACT_SEED, "csv")
 
 
+def churn_report_rebalanced(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The extract table's report for a model trained on about as many churners as others."""
+    spec = spec_from_roles(tables.feature_roles(spark, base_dir))
+    return churn_report(tables.subscriber_rows(spark, base_dir), spec, EXTRACT_SEED, "csv", rebalance=True)
+
+
 def churn_report_generated(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Generated-data job over the ids of the stored generated customers."""
     return run_generated_job(tables.generated_customers(spark, base_dir).select("id"), out_dir=out_dir)
@@ -157,29 +176,25 @@ def latest_state_rows(spark: SparkSession, base_dir: str, spec: ChurnSpec) -> Da
 def churn_report_latest_state(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Main job's model and report on one row per subscriber: their newest snapshot."""
     spec = spec_from_roles(tables.feature_roles(spark, base_dir), key=("customerID",))
-    return churn_report(latest_state_rows(spark, base_dir, spec), spec, EXTRACT_SEED, "csv", out_dir)
+    return churn_report(latest_state_rows(spark, base_dir, spec), spec, EXTRACT_SEED, "csv", out_dir, scanned=False)
 
 
 def churn_report_by_contract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Test-set confusion counts of the main model per contract term (null its own group)."""
+    """Test-set confusion counts of the main job's model per contract term (null its own group).
+
+    Split and model are those of :func:`run_extract_job` over the same rows, so the groups add up to
+    its report.  The prepared rows stay persisted for the returned aggregate.
+    """
     spec = spec_from_roles(tables.feature_roles(spark, base_dir))
-    run = fit_and_score(tables.subscriber_rows(spark, base_dir), spec, EXTRACT_SEED, keep_cached=True)
+    run = fit_and_score(*keyed_by_text(tables.subscriber_rows(spark, base_dir), spec), EXTRACT_SEED, keep_cached=True)
     y, p = F.col("label").cast("double"), F.col("prediction")
-    by_contract = run.scored.groupBy("Contract").agg(
+    return run.scored.groupBy(F.nullif("Contract", F.lit("")).alias("Contract")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_if((y == 0) & (p == 0)).cast("bigint").alias("tn"),
         F.count_if((y == 0) & (p == 1)).cast("bigint").alias("fp"),
         F.count_if((y == 1) & (p == 0)).cast("bigint").alias("fn"),
         F.count_if((y == 1) & (p == 1)).cast("bigint").alias("tp"),
     )
-    try:
-        # One row per contract level: bounded by the category's cardinality.
-        rows = by_contract.limit(CONTRACT_LEVELS_MAX + 1).collect()
-    finally:
-        run.release()
-    if len(rows) > CONTRACT_LEVELS_MAX:
-        raise ValueError("Contract has too many levels for a per-level report")
-    return spark.createDataFrame([tuple(r) for r in rows], by_contract.schema)
 
 
 def main(argv=None) -> int:

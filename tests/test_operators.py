@@ -21,9 +21,8 @@ from attrition.functions.keyed import keyed_uniform
 from attrition.operators import quantiles
 from attrition.operators.extracts import newest_snapshot, quarantine_reason
 from attrition.operators.features import MedianImputer, string_index_table
-from attrition.operators.logistic import NewtonLogisticModel, NewtonLogisticRegression
 from attrition.operators.metrics import area_under_roc, confusion_counts, metrics_report, score_bins, with_ratios
-from attrition.operators.model import churn_pipeline, churn_probability
+from attrition.operators.model import churn_pipeline, fit_reported, logistic_classifier
 from attrition.operators.sampling import inject_missing
 from attrition.operators.split import split_side
 from attrition.plans.roles import ChurnSpec
@@ -138,33 +137,26 @@ def _numpy_newton(x, y, iters=50):
     return 1 / (1 + np.exp(-x1 @ b))
 
 
-def test_newton_matches_numpy_solve(spark):
+def test_logistic_fit_matches_numpy_solve_row_by_row(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(400, 3))
     y = (rng.uniform(size=400) < 1 / (1 + np.exp(-(0.5 + x @ [1.0, -2.0, 0.3])))).astype(float)
-    rows = [(float(a), float(b), float(c), float(t)) for (a, b, c), t in zip(x, y)]
-    df = spark.createDataFrame(rows, "a double, b double, c double, label double").repartition(4)
+    rows = [(i, *map(float, v), float(t)) for i, (v, t) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "id int, a double, b double, c double, label double").repartition(4)
     df = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df)
-    model = NewtonLogisticRegression(tol=1e-12).fit(df)
-    got = np.array([r[0] for r in model.transform(df).select(churn_probability()).collect()])
-    want = _numpy_newton(x, y)
-    order = np.argsort([r for r in range(400)])
-    assert np.max(np.abs(np.sort(got) - np.sort(want[order]))) < 1e-9
+    scored = Pipeline(stages=logistic_classifier()).fit(df).transform(df).orderBy("id").collect()
+    got = np.array([r["probability"] for r in scored])
+    assert np.max(np.abs(got - _numpy_newton(x, y))) < 1e-9
+    assert [r["prediction"] for r in scored] == (got > 0.5).astype(float).tolist()
 
 
-def test_newton_single_class_predicts_zero(spark):
+def test_logistic_fit_of_one_class_predicts_it_and_warns(spark):
     df = spark.createDataFrame([(float(i), 0.0) for i in range(10)], "x double, label double")
     df = VectorAssembler(inputCols=["x"], outputCol="features").transform(df)
-    model = NewtonLogisticRegression().fit(df)
-    assert model.intercept == -math.inf
-    assert {r["prediction"] for r in model.transform(df).collect()} == {0.0}
-
-
-def test_probability_one_half_predicts_zero(spark):
-    df = VectorAssembler(inputCols=["x"], outputCol="features").transform(spark.createDataFrame([(1.0,)], "x double"))
-    model = NewtonLogisticModel(interceptValue=0.0, weights=[0.0])
-    row = model.transform(df).select(churn_probability().alias("p"), "prediction").first()
-    assert row["p"] == 0.5 and row["prediction"] == 0.0
+    with pytest.warns(UserWarning, match="did not converge"):
+        model = fit_reported(Pipeline(stages=logistic_classifier()), df)
+    rows = model.transform(df).collect()
+    assert {r["prediction"] for r in rows} == {0.0} and max(r["probability"] for r in rows) < 1e-6
 
 
 def test_split_is_stable_under_repartitioning(spark):
@@ -275,20 +267,6 @@ def test_roc_bins_are_monotone(spark):
     assert all(a >= b for a, b in zip(tprs, tprs[1:]))
 
 
-def test_l2_penalty_shrinks_weights_and_zero_penalty_is_plain_fit(spark):
-    rng = np.random.default_rng(11)
-    x = rng.normal(size=(300, 2)) * [1.0, 50.0]
-    y = (rng.uniform(size=300) < 1 / (1 + np.exp(-(x @ [1.5, -0.04])))).astype(float)
-    df = spark.createDataFrame([(float(a), float(b), float(t)) for (a, b), t in zip(x, y)], "a double, b double, label double")
-    df = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(df)
-    plain = NewtonLogisticRegression(tol=1e-12).fit(df)
-    zero = NewtonLogisticRegression(tol=1e-12, regParam=0.0).fit(df)
-    strong = NewtonLogisticRegression(tol=1e-12, regParam=1.0).fit(df)
-    assert np.allclose(plain.coefficients.toArray(), zero.coefficients.toArray())
-    sd = x.std(axis=0)
-    assert np.all(np.abs(strong.coefficients.toArray() * sd) < np.abs(plain.coefficients.toArray() * sd))
-
-
 def test_large_k_selection_matches_top_k(spark, monkeypatch):
     from attrition.operators import sampling
 

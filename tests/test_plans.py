@@ -3,11 +3,13 @@
 import math
 
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from attrition.functions.cleaning import to_number
 from attrition.plans import analysis, churn_report, extract_reports, features, scoring
+from attrition.plans.roles import spec_from_roles
+from attrition.sources import tables
+from attrition.sources.csv import write_csv
 from tests.conftest import data_dir
 
 
@@ -18,7 +20,7 @@ def base():
 
 def test_contributions_add_up_to_centred_margin(spark, base):
     model, rows = analysis.full_model(spark, base)
-    margins = model.transform(rows).select("id", vector_to_array("rawPrediction")[1].alias("m"))
+    margins = model.transform(rows).select("id", F.col("margin").alias("m"))
     mean_margin = margins.agg(F.avg("m")).first()[0]
     sums = analysis.churn_contributions(spark, base).groupBy("id").agg(
         F.sum("contribution").alias("c"), F.count(F.lit(1)).alias("n")
@@ -60,10 +62,44 @@ def test_generated_table_report_counts_sum_to_test_rows(spark, base):
     assert report["Recall"] == (tp / (tp + fn) if tp + fn else 0.0)
 
 
-def test_contract_breakdown_adds_up(spark, base):
+def test_contract_groups_add_up_to_the_csv_report(spark, base, scratch_dir):
+    rows = spark.read.parquet(f"{base}/subscriber_rows.parquet").select(*tables.EXTRACT_COLUMNS)
+    write_csv(rows, f"{scratch_dir}/extract")
+    roles = tables.feature_roles(spark, base)
+    report = {r["Metric"]: r["Value"] for r in churn_report.run_extract_job(spark, f"{scratch_dir}/extract", roles, None).collect()}
     groups = churn_report.churn_report_by_contract(spark, base).collect()
     assert all(g["tn"] + g["fp"] + g["fn"] + g["tp"] == g["rows"] for g in groups)
     assert len({g["Contract"] for g in groups}) == len(groups)
+    assert [sum(g[c] for g in groups) for c in ("tn", "fp", "fn", "tp")] == [report[c] for c in ("TN", "FP", "FN", "TP")]
+
+
+def test_rebalanced_training_leaves_test_rows_alone(spark, base):
+    spec = spec_from_roles(tables.feature_roles(spark, base))
+    runs = [churn_report.fit_and_score(tables.subscriber_rows(spark, base), spec, 1234, rebalance=r) for r in (False, True)]
+    assert runs[0].test.exceptAll(runs[1].test).count() == runs[1].test.exceptAll(runs[0].test).count() == 0
+    counts = [dict(r.train.groupBy("label").count().collect()) for r in runs]
+    assert counts[0][0] == counts[1][0] and counts[1][1] > counts[0][1]
+    recalls = [r.metrics.first()["recall"] for r in runs]
+    assert recalls[1] > recalls[0]
+
+
+def test_feature_vectors_have_the_encoded_levels_in_order(spark, base):
+    """Each categorical block is the one-hot row of the encoding report, then come the three numbers."""
+    widths = {(r["source_file"], r["line_no"], r["column_name"]): r for r in features.one_hot_encode(spark, base).limit(300).collect()}
+    keys = {k[:2] for k in widths}
+    vectors = {(r[0], r[1]): r[2] for r in features.assemble_features(spark, base).collect() if (r[0], r[1]) in keys}
+    columns = spec_from_roles(tables.feature_roles(spark, base)).categorical
+    for key in keys:
+        start = 0
+        for name in columns:
+            cell = widths.get((*key, name))
+            if cell is None:
+                break
+            block = vectors[key][start : start + cell["width"]]
+            assert block == [float(i == cell["hot_slot"]) for i in range(cell["width"])]
+            start += cell["width"]
+        else:
+            assert len(vectors[key]) == start + 3
 
 
 def test_top_k_is_ranked(spark, base):
