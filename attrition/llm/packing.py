@@ -10,16 +10,19 @@ it is cut into sequences whose lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 import os
-import re
-import struct
+import string
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from attrition.llm.bytehash import TextHasher, word_bounds
 from attrition.llm.frames import nested, slices, unnested
 from attrition.sources.tables import read_table
 
@@ -29,41 +32,91 @@ GROUP_ROWS = 2000
 CACHED_WORDS = 400_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# ASCII letters, then ASCII punctuation.
-WORD_AND_TAIL = re.compile(r"([A-Za-z]+)([!-/:-@\[-`{-~]*)")
+# Kinds of bytes: 0 between words, 1 ASCII letters, 2 ASCII punctuation, 3 all others.
+KINDS = np.array([0 if c in b" \n" else 1 if chr(c) in string.ascii_letters else 2 if chr(c) in string.punctuation else 3
+                  for c in range(256)], dtype=np.uint8)
+PUNCTUATION = string.punctuation.encode()
+BYTES_AT_ONCE = 1 << 21
 
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+def word_parts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of words; one of ASCII letters with a tail of ASCII punctuation counts as two."""
+    kinds = KINDS[data]
+    starts, ends = word_bounds(data, KINDS > 0)
+    letters, others = [np.append(0, np.cumsum(found, dtype=np.int32)) for found in (kinds == 1, kinds == 3)]
+    cuts = starts + letters[ends] - letters[starts]
+    tailed = (cuts > starts) & (cuts < ends) & (others[ends] == others[starts]) & (letters[cuts] == letters[ends])
+    return np.sort(np.append(starts, cuts[tailed])), np.sort(np.append(ends, cuts[tailed]))
+
+
 class WordTokenizer:
     """Token ids of texts as little-endian 32-bit integers, with recent words kept.
 
-    Only for tokenizers that ignore white space and letter case, never look across white space, and
-    split letters from punctuation. A text's ids are then those of its words in order, and those of an
-    ASCII word with a tail of punctuation are the ids of the word in lower case, then of the tail.
+    Only for byte-level tokenizers that ignore white space and letter case, never look across white
+    space, and split letters from punctuation. A text's ids are then those of its words in order, and an
+    ASCII word with a tail of punctuation has the ids of the word, then of the tail. Both go straight to
+    the tokenizer's model, in lower case.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        split = {word: (m[1].lower(), m[2]) if (m := WORD_AND_TAIL.fullmatch(word)) else (word,) for word in words}
-        new = list({part for parts in split.values() for part in parts}.difference(self.parts))
-        for part, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.parts[part] = struct.pack(f"<{len(encoding.ids)}I", *encoding.ids)
-        self.words |= {word: b"".join([self.parts[p] for p in parts]) for word, parts in split.items()}
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        for kept in (self.words, self.parts):
-            if len(kept) > CACHED_WORDS:
-                kept.clear()
-        self._learn(set().union(*split).difference(self.words))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        self.model = self.tokenizer.model
+        # Known words by their sorted hashes: where each one's ids start in `known_ids`, and how many it has.
+        self.hashes, self.first, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.known_ids = np.zeros(0, "<u4")
+
+    def _encode(self, words: list[bytes]) -> list[list[int]]:
+        simple = [KINDS[word[0]] < 3 and (word.isalpha() or not word.strip(PUNCTUATION)) for word in words]
+        rest = [word.decode() for word, s in zip(words, simple, strict=True) if not s]
+        encoded = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
+        return [[token.id for token in self.model.tokenize(word.lower().decode())] if s else next(encoded).ids
+                for word, s in zip(words, simple, strict=True)]
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        found = self._encode(words)
+        counts = np.array([len(ids) for ids in found], dtype=np.int64)
+        first = len(self.known_ids) + np.cumsum(counts) - counts
+        self.known_ids = np.append(self.known_ids, np.fromiter(chain.from_iterable(found), "<u4", counts.sum()))
+        hashes = np.append(self.hashes, hashes)
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.first, self.counts = hashes[order], np.append(self.first, first)[order], np.append(self.counts, counts)[order]
+
+    def _ids(self, texts: list[bytes]) -> list[bytes]:
+        joined = b"\n".join(texts)
+        data = np.frombuffer(joined, dtype=np.uint8)
+        starts, ends = word_parts(data)
+        hashes, sample, number = np.unique(TextHasher(data).ranges(starts, ends), return_index=True, return_inverse=True)
+        if len(self.hashes) > CACHED_WORDS:
+            self.hashes, self.first, self.counts, self.known_ids = self.hashes[:0], self.first[:0], self.counts[:0], self.known_ids[:0]
+        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+        self._learn(hashes[new], [joined[a:b] for a, b in zip(starts[sample[new]].tolist(), ends[sample[new]].tolist(), strict=True)])
+        word = np.searchsorted(self.hashes, hashes)[number]
+        counts = self.counts[word]
+        before = np.append(0, np.cumsum(counts))
+        ids = self.known_ids[np.arange(before[-1]) + np.repeat(self.first[word] - before[:-1], counts)].tobytes()
+        limits = np.cumsum([0, *[len(text) + 1 for text in texts]])
+        bounds = (4 * before[np.searchsorted(starts, limits)]).tolist()
+        return [ids[a:b] for a, b in pairwise(bounds)]
+
+    def ids(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text; texts are taken together up to BYTES_AT_ONCE."""
+        found, first, size = [], 0, 0
+        for i, text in enumerate(texts):
+            size += len(text)
+            if size >= BYTES_AT_ONCE or i == len(texts) - 1:
+                found += self._ids(texts[first : i + 1])
+                first, size = i + 1, 0
+        return found
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, which keeps its words from one task to the next."""
+    return WordTokenizer(definition)
 
 
 def first_fit_decreasing(sizes: list[int], capacity: int) -> list[list[int]]:
@@ -157,7 +210,7 @@ def pack_documents(df: DataFrame, tokenizer_path: str, text: str = "text", lengt
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = word_tokenizer(definition.value)
         sequence_id = TaskContext.get().partitionId() << 33
         held_rows, held_ids, held = [], [], []
 
@@ -177,7 +230,7 @@ def pack_documents(df: DataFrame, tokenizer_path: str, text: str = "text", lengt
             return pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
         for batch in slices(batches, GROUP_ROWS):
-            ids = held_ids + [found + end for found in tokenizer.ids(batch.column("text").to_pylist())]
+            ids = held_ids + [found + end for found in tokenizer.ids(batch.column("text").cast(pa.binary()).to_pylist())]
             documents = pa.concat_arrays([*held_rows, batch.column("row")])
             new = [(i, 0, len(ids[i]) // 4) for i in range(len(held_ids), len(ids))]
             sequences, left = pack(held + new, length)
