@@ -23,7 +23,7 @@ from attrition.sources.tables import read_table
 BITS = 12
 SIZES = (1, 2, 3)
 CENTROIDS = 4
-# Texts per language that centroids are learned from.
+# Centroids are learned from about so many texts per language at most.
 SAMPLE_ROWS = 300
 FARTHEST = 0.995
 
@@ -88,8 +88,8 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
     for slot, n in frequency.items():
         weights[slot] = np.log((1 + texts) / (1 + n)) + 0.1
     samples: dict[str, list[bytes]] = {}
-    for row in sample_by(rows, "lang", F.xxhash64("text"), SAMPLE_ROWS).toLocalIterator():
-        samples.setdefault(row.lang, []).append(bytes(row.text))
+    for text, name in sorted((bytes(r.text), r.lang) for r in sample_by(rows, "lang", "text", SAMPLE_ROWS).collect()):
+        samples.setdefault(name, []).append(text)
     return LanguageModel(weights, samples)
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from attrition.operators.common import broadcast_if_small
+
 
 def ngram_counts(text: bytes, classes: np.ndarray, sizes: tuple[int, ...], bits: int) -> np.ndarray:
     """Counts of the n-grams of the given sizes, in 2**bits slots; `classes` maps bytes to symbols."""
@@ -20,7 +22,23 @@ def ngram_counts(text: bytes, classes: np.ndarray, sizes: tuple[int, ...], bits:
     return total
 
 
-def sample_by(df: DataFrame, group: str, order: Column, rows: int) -> DataFrame:
-    """At most `rows` rows of each group: those with the smallest `order`, a hash of the row's content."""
-    place = F.row_number().over(Window.partitionBy(group).orderBy(order))
-    return df.withColumn("place", place).filter(F.col("place") <= rows).drop("place")
+def sample_by(df: DataFrame, group: str, value: str, rows: int) -> DataFrame:
+    """Distinct rows of `df`, about `rows` of each group at most, chosen by a hash of `value`.
+
+    Groups are classes to learn, so their counts are few. Each gives the share of values to take, and no
+    task has to hold or order a whole group. Equal values are taken or left together, and of equal rows one stays.
+    """
+    counts = df.groupBy(group).count().filter(F.col(group).isNotNull()).collect()
+    if not counts:
+        return df.limit(0)
+    share = F.coalesce(*[F.when(F.col(group) == name, F.lit(rows / n)) for name, n in counts])
+    return df.filter(F.xxhash64(value) / 2.0**64 + 0.5 < share).distinct()
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int, key: str = "doc_id") -> DataFrame:
+    """Documents with their `label` (0 or 1), for about `rows` keys of each label at most.
+
+    The keys are chosen before the join, so that the texts of all documents stay where they are.
+    """
+    chosen = sample_by(labels.select(key, label).filter(F.col(label).isin(0, 1)), label, key, rows)
+    return documents.join(broadcast_if_small(chosen), key)

@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attrition.llm.frames import nested, shared_folder, slices, stored, unnested
-from attrition.llm.ngrams import ngram_counts, sample_by
+from attrition.llm.ngrams import labelled_sample, ngram_counts, sample_by
 from attrition.operators.common import broadcast_if_small
 from attrition.sources.tables import read_table
 
 BITS = 10
 SIZES = (1, 2, 3)
-# Labelled texts per class that the classifier is learned from.
+# The classifier is learned from about so many labelled texts per class at most.
 SAMPLE_ROWS = 1500
 # Texts with few n-grams give little evidence: as if so many more had none of the known shapes.
 SHORT_GRAMS = 200
@@ -67,7 +67,7 @@ class QualityModel:
 def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality") -> QualityModel | None:
     """A classifier from rows with label 1 (good) or 0, or None where either kind is missing."""
     rows = labelled.select(F.encode(F.col(f"`{text}`"), "UTF-8").alias("text"), F.col(f"`{label}`").alias("label"))
-    sample = sample_by(rows.filter("text is not null and label in (0, 1)"), "label", F.xxhash64("text"), SAMPLE_ROWS).collect()
+    sample = sample_by(rows.filter("text is not null and label in (0, 1)"), "label", "text", SAMPLE_ROWS).collect()
     labels = np.array([r.label for r in sample])
     return QualityModel([bytes(r.text) for r in sample], labels) if len(set(labels.tolist())) == 2 else None
 
@@ -129,8 +129,8 @@ def score_quality(df: DataFrame, model: QualityModel | None, host: str, path: st
 
 
 def document_quality_model(spark: SparkSession, base_dir: str) -> QualityModel | None:
-    labels = read_table(spark, base_dir, "labels").select("doc_id", "quality")
-    return fit_quality(read_table(spark, base_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return fit_quality(labelled_sample(documents, read_table(spark, base_dir, "labels"), "quality", SAMPLE_ROWS))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

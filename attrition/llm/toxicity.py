@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attrition.llm.frames import nested, slices, unnested
-from attrition.llm.ngrams import sample_by
+from attrition.llm.ngrams import labelled_sample, sample_by
 from attrition.llm.recurrent import GatedNetwork, sigmoid, slots, word_inputs
 from attrition.sources.tables import read_table
 
 WINDOW = 32
-# Labelled texts per class, and windows of each, that the network is learned from.
+# The network is learned from about so many labelled texts per class at most, and so many windows of each.
 SAMPLE_ROWS = 1500
 SAMPLE_WINDOWS = 2
 ROUNDS, EPOCHS = 4, 4
@@ -97,14 +97,18 @@ class ToxicityModel:
         return sigmoid(self.text_features(texts) @ self.weights)
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic") -> ToxicityModel | None:
-    """A model from rows with label 1 (toxic) or 0, or None where either kind is missing."""
+def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
+                 shares: dict[int, int] | None = None) -> ToxicityModel | None:
+    """A model from rows with label 1 (toxic) or 0, or None where either kind is missing.
+
+    `shares` has how often each label occurs, where `labelled` is a sample with other shares.
+    """
     rows = labelled.select(F.encode(F.coalesce(F.col(f"`{text}`"), F.lit("")), "UTF-8").alias("text"), F.col(f"`{label}`").alias("label"))
     rows = rows.filter("label in (0, 1)")
-    shares = dict(rows.groupBy("label").count().collect())
-    if len(shares) < 2:
+    shares = shares or dict(rows.groupBy("label").count().collect())
+    sample = sorted((bytes(r.text), r.label) for r in sample_by(rows, "label", "text", SAMPLE_ROWS).collect())
+    if len({label for _, label in sample}) < 2:
         return None
-    sample = sorted((bytes(r.text), r.label) for r in sample_by(rows, "label", F.xxhash64("text"), SAMPLE_ROWS).collect())
     order = np.random.default_rng(4).permutation(len(sample))
     return ToxicityModel([sample[i][0] for i in order], np.array([sample[i][1] for i in order]), np.array([shares[0], shares[1]]))
 
@@ -132,6 +136,7 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document its toxicity; a fifth of the documents is held out from learning."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     documents = read_table(spark, base_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(documents.filter("not held_out").join(labels, "doc_id"))
+    labels = read_table(spark, base_dir, "labels").filter(~held_out & F.col("toxic").isin(0, 1))
+    shares = dict(labels.groupBy("toxic").count().collect())
+    model = fit_toxicity(labelled_sample(documents, labels, "toxic", SAMPLE_ROWS), shares=shares)
     return score_toxicity(documents, model).select("doc_id", "held_out", "score", "predicted")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from attrition.llm import decontamination, near_duplicates, packing, quality, repeated_spans
 from attrition.llm.frames import shared_folder, stored
+from attrition.llm.ngrams import labelled_sample
 from attrition.sources.tables import read_table
 
 # Repeated passages of some 40 words or more are cut.
@@ -34,8 +35,8 @@ def same_columns(found: DataFrame, docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    model = quality.fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = read_table(spark, sf_dir, "labels")
+    model = quality.fit_quality(labelled_sample(docs.select("doc_id", "text"), labels, "quality", quality.SAMPLE_ROWS))
     scored = quality.score_quality(docs, model, host="source", path="lang")
     return scored.filter("accepted").select(*[F.col(f"`{name}`") for name in docs.columns])
 
