@@ -105,13 +105,12 @@ def may_reach(own: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray,
         less = -np.log1p(-step * np.maximum(1 - share - share * similarity, 1e-9)) / np.log(BASE)
         return above * np.log(more) + below * np.log(less) + equal * np.log(np.maximum(1 - more - less, 1e-9))
 
+    # The likeliest similarity has a closed form for a BASE near 1.
+    a = share * (1 - share) * REGISTERS
+    b = share**2 * (equal + below) + (1 - share) ** 2 * (equal + above)
+    best = (b - np.sqrt(np.maximum(b * b - 4 * a * equal * share * (1 - share), 0))) / (2 * a)
     most = np.minimum(share / (1 - share), (1 - share) / share)
-    low, high = np.zeros(len(sizes)), most
-    for _ in range(24):
-        left, right = low + (high - low) / 3, high - (high - low) / 3
-        up = likelihood(left) < likelihood(right)
-        low, high = np.where(up, left, low), np.where(up, high, right)
-    best = (low + high) / 2
+    best = np.clip(best, 0, most)
     return (most >= threshold) & ((best >= threshold) | (likelihood(best) - likelihood(threshold) <= 10))
 
 
