@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from attrition.llm.language import fit_languages, identify_language
+from attrition.llm.ngrams import labelled_sample
 from attrition.llm.quality import fit_quality, score_quality, site_shares
 from attrition.llm.recurrent import GatedNetwork
 from attrition.llm.toxicity import fit_toxicity, score_toxicity, text_windows, window_starts
@@ -104,3 +105,15 @@ def test_gradients_equal_finite_differences():
             losses.append(network.gradients(*batch)[0])
         network.p[name][at] = value
         assert (losses[0] - losses[1]) / (2 * step) == pytest.approx(grad[at], rel=1e-5)
+
+
+def test_labelled_sample_is_bounded_and_skips_odd_labels(spark):
+    documents = spark.range(4000).selectExpr("id as doc_id", "string(id) as text")
+    # A third of the labels belongs to one document.
+    labels = spark.range(6000).selectExpr("if(id < 2000, 7, id - 2000) as doc_id", "int(if(id < 2000, 1, id % 2)) as good")
+    odd = spark.createDataFrame([(None, 1), (5, None), (6, 3)], "doc_id long, good int")
+    found = labelled_sample(documents, labels.union(odd), "good", 300).collect()
+    counts = [sum(r.good == label for r in found) for label in (0, 1)]
+    assert len({(r.doc_id, r.good) for r in found}) == len(found)
+    assert 200 < counts[0] < 400 and 80 < counts[1] < 400
+    assert labelled_sample(documents, labels.limit(0), "good", 300).isEmpty()
