@@ -93,8 +93,9 @@ def sketch_texts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.R
             names=["row", "text_key", "node", "size", "registers", "bands"])
 
 
-def may_reach(own: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray, threshold: float) -> np.ndarray:
-    """Whether the joint likelihood of one sketch with each other allows a similarity at the threshold."""
+def may_reach(own: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the sizes, and the joint likelihood of one sketch with each other, allow a similarity of `percent`."""
+    threshold = percent / 100
     share = size / (size + sizes)
     above, below = (own > others).sum(axis=1), (own < others).sum(axis=1)
     equal = REGISTERS - above - below
@@ -111,7 +112,9 @@ def may_reach(own: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray,
     best = (b - np.sqrt(np.maximum(b * b - 4 * a * equal * share * (1 - share), 0))) / (2 * a)
     most = np.minimum(share / (1 - share), (1 - share) / share)
     best = np.clip(best, 0, most)
-    return (most >= threshold) & ((best >= threshold) | (likelihood(best) - likelihood(threshold) <= 10))
+    # Whole numbers, as a set that holds `percent` of the other can meet the threshold exactly.
+    fits = 100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes)
+    return fits & ((best >= threshold) | (likelihood(best) - likelihood(threshold) <= 10))
 
 
 def stars(count: int, linked) -> np.ndarray:
@@ -145,7 +148,7 @@ def by_key(frames: Iterator[pd.DataFrame], key: str, limit: int | None = None) -
         yield pd.concat(held) if len(held) > 1 else held[0]
 
 
-def likely_links(frames: Iterator[pd.DataFrame], threshold: float, limit: int) -> Iterator[pd.DataFrame]:
+def likely_links(frames: Iterator[pd.DataFrame], percent: int, limit: int) -> Iterator[pd.DataFrame]:
     """Joins the nodes of each bucket whose estimated similarity allows a link, star by star.
 
     A bucket above the limit arrives in several parts. They keep one common first node, and all their
@@ -160,7 +163,7 @@ def likely_links(frames: Iterator[pd.DataFrame], threshold: float, limit: int) -
         elif len(bucket) > 1:
             registers = np.frombuffer(b"".join(bucket["registers"]), dtype=np.uint16).reshape(-1, REGISTERS)
             sizes = bucket["size"].to_numpy()
-            root = stars(len(nodes), lambda i, rest, r=registers, s=sizes: may_reach(r[i], r[rest], s[i], s[rest], threshold))
+            root = stars(len(nodes), lambda i, rest, r=registers, s=sizes: may_reach(r[i], r[rest], s[i], s[rest], percent))
             joined = root != np.arange(len(nodes))
             yield pd.DataFrame({"a": nodes[joined], "b": nodes[root[joined]]})
             first = nodes[0]
@@ -280,7 +283,7 @@ def near_duplicate_groups(df: DataFrame, text: str = "text", key: str = "doc_id"
     shared = bands.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a != b").select("band")
     buckets = bands.join(shared, "band").join(nodes.select("node", "size", "registers"), "node")
     likely = buckets.repartition("band").sortWithinPartitions("band").mapInPandas(
-        lambda f: likely_links(f, percent / 100, limit), "a binary, b binary")
+        lambda f: likely_links(f, percent, limit), "a binary, b binary")
     clusters = connected_components(likely)
     roots = clusters.select(F.col("root").alias("node"), F.col("root").alias("cluster")).distinct()
     members = clusters.select("node", F.col("root").alias("cluster")).unionByName(roots)

@@ -56,6 +56,17 @@ def test_equals_brute_force(spark, limit):
     assert found == brute_force(rows, 4)
 
 
+def test_links_a_text_with_the_80_percent_it_contains(spark):
+    """Made-up words; the shorter text has 4 of every 5 shingles of the longer one and no others."""
+    rows = []
+    for k in (1, 2, 7, 20, 60):
+        words = [f"w{k}x{i}" for i in range(5 * k + 3)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[: 4 * k + 3]))]
+    result = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=4)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in result.collect()} == brute_force(rows, 4)
+    assert {r.doc_id for r in result.filter("kept").collect()} == {key for key, _ in rows if key % 2 == 0}
+
+
 def test_odd_tables(spark):
     """Repeated rows, null keys, clashing names and an empty table."""
     rows = [(None, "a b c d e f", 1), (5, "a b c d e f", 2), (5, "a b c d e f", 2), (None, None, 3), (None, "z", 4)]
