@@ -28,8 +28,9 @@ COSINE = 0.93
 CELL_ROWS = 2000
 RADII = (1.0, 0.5, 0.25, 0.125)
 PAIRS_AT_ONCE = 200_000
-# Far above rounding errors of unit vectors, far below any distance that matters.
-MARGIN = 1e-9
+# Far below any distance that matters, and above the rounding errors of distances. Those are largest between
+# nearly equal vectors: a cosine is off by some 1e-15, and a distance, as its root, by some 1e-7.
+MARGIN = 1e-6
 
 
 def unit_vectors(vectors: pd.Series) -> np.ndarray:
@@ -113,7 +114,7 @@ def visits(frames: Iterator[pd.DataFrame], cosine: float) -> Iterator[pd.DataFra
             own = distance[np.arange(len(rows)), home]
             between = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))[home]
             # How far a row is from the border with each cell, and from the cell's farthest vector.
-            near = distance**2 - own[:, None] ** 2 <= 2 * between * (reach + MARGIN)
+            near = distance**2 - own[:, None] ** 2 <= 2 * (between + MARGIN) * (reach + MARGIN)
             near &= distance <= radii + reach + MARGIN
             near[np.arange(len(rows)), home] = False
             inside = near & (between + radii[home][:, None] + radii <= reach - MARGIN)
@@ -202,9 +203,10 @@ def link_embeddings(df: DataFrame, vector: str = "embedding", label: str = "labe
     homes = nodes.select("node", "key", "vector", "weight").join(pivots.select("key", F.col("p.vector").alias("pivots")), "key")
     homes = stored(homes.select("node", "key", "vector", "weight", "pivots").mapInPandas(
         nearest_pivot, f"{columns}, cell int, distance double"), folder, "homes")
-    cells = homes.groupBy("key", "cell").agg(F.max("distance").alias("radius"), F.sum("weight").alias("weight"))
+    # A cell is named by a node in it; its pivot can lie in the cell of another pivot that is nearly equal.
+    cells = homes.groupBy("key", "cell").agg(F.max("distance").alias("radius"), F.sum("weight").alias("weight"), F.min("node").alias("name"))
     cells = cells.join(pivots, "key").select("key", F.struct(
-        "cell", "radius", "weight", F.col("p")[F.col("cell")]["node"].alias("name"), F.col("p")[F.col("cell")]["vector"].alias("pivot")).alias("c"))
+        "cell", "radius", "weight", "name", F.col("p")[F.col("cell")]["vector"].alias("pivot")).alias("c"))
     cells = cells.groupBy("key").agg(F.array_sort(F.collect_list("c")).alias("cells"))
     placed = stored(homes.join(cells, "key").mapInPandas(
         lambda f: visits(f, cosine), f"key string, {columns.replace('key string, ', '')}, cell int, visitor boolean, counted long, link string"), folder, "placed")

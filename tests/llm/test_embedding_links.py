@@ -44,6 +44,19 @@ def test_equals_brute_force(spark, monkeypatch, cell_rows):
     assert {r.vec_id: (r.n_links, r.component_id) for r in link_embeddings(df).collect()} == expected
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_links_all_rescaled_copies(spark, monkeypatch, kind):
+    """Made-up multiples of one vector per label: they differ by rounding only, and many of them are pivots."""
+    monkeypatch.setattr(embedding_links, "CELL_ROWS", 20)
+    draw = np.random.default_rng(5)
+    rows = []
+    for label in range(8):
+        vector = draw.normal(size=32)
+        rows += [(300 * label + i, (vector * scale).tolist(), label) for i, scale in enumerate(draw.uniform(0.1, 9, 300))]
+    found = link_embeddings(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>, label int")).collect()
+    assert {(r.n_links, r.component_id - 300 * r.label) for r in found} == {(299, 0)}
+
+
 def test_odd_tables(spark):
     rows = [(None, [1.0, 0.0], 1), (4, [1.0, 0.0], 1), (4, [1.0, 0.0], 1)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").selectExpr("*", "1 as node", "2 as kept")
