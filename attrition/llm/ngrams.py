@@ -25,10 +25,11 @@ def ngram_counts(text: bytes, classes: np.ndarray, sizes: tuple[int, ...], bits:
 def sample_by(df: DataFrame, group: str, value: str, rows: int) -> DataFrame:
     """Distinct rows of `df`, about `rows` of each group at most, chosen by a hash of `value`.
 
-    Groups are classes to learn, so their counts are few. Each gives the share of values to take, and no
-    task has to hold or order a whole group. Equal values are taken or left together, and of equal rows one stays.
+    Groups are classes to learn, so their counts are few. Each counts its distinct values, however often they
+    are repeated, which gives the share of values to take. No task has to hold or order a whole group. Equal values are taken or left together, and of equal rows one stays.
     """
-    counts = df.groupBy(group).count().filter(F.col(group).isNotNull()).collect()
+    values = df.filter(F.col(group).isNotNull()).select(group, F.xxhash64(value).alias("hash")).distinct()
+    counts = values.groupBy(group).count().collect()
     if not counts:
         return df.limit(0)
     share = F.coalesce(*[F.when(F.col(group) == name, F.lit(rows / n)) for name, n in counts])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from attrition.llm.language import fit_languages, identify_language
-from attrition.llm.ngrams import labelled_sample
+from attrition.llm.ngrams import labelled_sample, sample_by
 from attrition.llm.quality import fit_quality, score_quality, site_shares
 from attrition.llm.recurrent import GatedNetwork
 from attrition.llm.toxicity import fit_toxicity, score_toxicity, text_windows, window_starts
@@ -107,6 +107,14 @@ def test_gradients_equal_finite_differences():
         assert (losses[0] - losses[1]) / (2 * step) == pytest.approx(grad[at], rel=1e-5)
 
 
+def test_sample_is_as_large_where_copies_outnumber_texts(spark):
+    """Made-up texts: one class has 1,000 distinct texts and 300,000 copies of another, one has few texts."""
+    rows = spark.range(301000).selectExpr("'x' as lang", "if(id < 1000, string(id), 'copy') as text")
+    few = spark.range(90000).selectExpr("'y' as lang", "string(id % 20) as text")
+    found = [r.lang for r in sample_by(rows.union(few), "lang", "text", 300).collect()]
+    assert 200 < found.count("x") < 400 and found.count("y") == 20
+
+
 def test_labelled_sample_is_bounded_and_skips_odd_labels(spark):
     documents = spark.range(4000).selectExpr("id as doc_id", "string(id) as text")
     # A third of the labels belongs to one document.
