@@ -1,7 +1,7 @@
 """A small bidirectional gated recurrent network with attention pooling, in NumPy.
 
-Each word enters as two vectors: one for the word itself and one for the characters it begins with,
-both looked up by hash. Two recurrent layers read a window of words in either direction. Attention
+Each word enters as two vectors: one for the word itself and one for all runs of three bytes in it, both
+looked up by hash. A very long word, such as a passage in a script without spaces, enters as several parts. Two recurrent layers read a window of words in either direction. Attention
 weighs their states into one vector, and a linear layer turns it into the window's log-odds.
 """
 
@@ -13,7 +13,8 @@ from attrition.llm.bytehash import TextHasher, word_bounds
 
 WORD_BITS, CHARACTER_BITS, VECTOR = 14, 12, 10
 STATE = 8
-PREFIX = 12
+# Words of more than LONGEST bytes are read in parts of about PART bytes.
+LONGEST, PART = 24, 12
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -21,17 +22,37 @@ IS_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 def word_inputs(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Per word of a text: its hash, and its first PREFIX bytes in lower case, padded with zeros."""
+    """Per word of a text, or part of a very long word: its hash, and its bytes in lower case, padded with zeros."""
     data = LOWER[np.frombuffer(text, dtype=np.uint8)]
-    starts, ends = word_bounds(data, IS_WORD)
-    at = starts[:, None] + np.arange(PREFIX)
-    prefixes = np.append(data, np.zeros(PREFIX, dtype=np.uint8))[at] * (at < ends[:, None])
-    return TextHasher(data).ranges(starts, ends), prefixes
-
-
-def slots(hashes: np.ndarray, prefixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts, ends = word_parts(data, *word_bounds(data, IS_WORD))
+    at = starts[:, None] + np.arange(LONGEST)
+    spelled = np.append(data, np.zeros(LONGEST, dtype=np.uint8))[at] * (at < ends[:, None])
+    return TextHasher(data).ranges(starts, ends), spelled
+
+
+def word_parts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of the words, with those above LONGEST bytes in parts.
+
+    A part begins two bytes or more before the end of the last one, at a whole character, so that every
+    run of three bytes lies in a part.
+    """
+    sizes = ends - starts
+    if not (sizes > LONGEST).any():
+        return starts, ends
+    counts = np.where(sizes > LONGEST, -(-sizes // PART), 1)
+    number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    begin = np.repeat(starts, counts) + PART * number
+    ends = np.where(number + 1 < np.repeat(counts, counts), begin + PART, np.repeat(ends, counts))
+    later = number > 0
+    begin = begin - 2 * later
+    for _ in range(3):
+        begin -= later & (data[begin] & 0xC0 == 0x80)
+    return begin, ends
+
+
+def slots(hashes: np.ndarray, spelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows of the word table, and of the character table for each run of three characters."""
-    padded = np.pad(prefixes, ((0, 0), (1, 0)), constant_values=1).astype(np.uint32)
+    padded = np.pad(spelled, ((0, 0), (1, 0)), constant_values=1).astype(np.uint32)
     grams = (padded[:, :-2] * np.uint32(65599) + padded[:, 1:-1]) * np.uint32(65599) + padded[:, 2:]
     grams = (grams * np.uint32(2654435761)) >> np.uint32(32 - CHARACTER_BITS)
     grams[padded[:, 2:] == 0] = 0

@@ -35,10 +35,10 @@ def window_starts(words: int) -> np.ndarray:
 
 
 def text_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of all texts (hashes, prefixes), and each window's words, valid places and text."""
+    """Distinct words of all texts (hashes, spelled), and each window's words, valid places and text."""
     found = [word_inputs(text) for text in texts]
     hashes = np.concatenate([np.zeros(1, np.uint64), *[h for h, _ in found]])
-    prefixes = np.concatenate([np.zeros((1, found[0][1].shape[1]), np.uint8), *[p for _, p in found]])
+    spelled = np.concatenate([np.zeros((1, found[0][1].shape[1]), np.uint8), *[p for _, p in found]])
     _, first, number = np.unique(hashes, return_index=True, return_inverse=True)
     at, valid, owner, before = [], [], [], 1
     for i, (own, _) in enumerate(found):
@@ -48,7 +48,7 @@ def text_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
         at.append(np.where(valid[-1], place + before, 0))
         owner.append(np.full(len(starts), i))
         before += len(own)
-    return hashes[first], prefixes[first], number[np.concatenate(at).T], np.concatenate(valid).T, np.concatenate(owner)
+    return hashes[first], spelled[first], number[np.concatenate(at).T], np.concatenate(valid).T, np.concatenate(owner)
 
 
 class ToxicityModel:
@@ -56,8 +56,8 @@ class ToxicityModel:
         """`shares` has how many texts of all each label stands for, to undo the even sample."""
         halves = np.arange(len(texts)) % 3 > 0
         self.network = GatedNetwork()
-        hashes, prefixes, windows, valid, owner = text_windows([t for t, h in zip(texts, halves, strict=True) if h])
-        words, grams = slots(hashes, prefixes)
+        hashes, spelled, windows, valid, owner = text_windows([t for t, h in zip(texts, halves, strict=True) if h])
+        words, grams = slots(hashes, spelled)
         y = labels[halves].astype(np.float32)
         # A toxic text has harmless windows too. After a first round over random windows, the windows of
         # each text that look most toxic are used: in toxic texts the likely cause, in others the hardest.
@@ -66,7 +66,7 @@ class ToxicityModel:
             order = np.lexsort((-rank, owner))
             chosen = order[np.arange(len(owner)) - np.searchsorted(owner[order], owner[order]) < SAMPLE_WINDOWS]
             self.network.train(words[windows[:, chosen]], grams[windows[:, chosen]], valid[:, chosen], y[owner[chosen]], EPOCHS)
-            rank = self.window_odds(hashes, prefixes, windows, valid)
+            rank = self.window_odds(hashes, spelled, windows, valid)
 
         rest = ~halves if len(set(labels[~halves].tolist())) == 2 else halves | True
         x = self.text_features([t for t, r in zip(texts, rest, strict=True) if r])
@@ -79,8 +79,8 @@ class ToxicityModel:
             curve = (x * (weight * chance * (1 - chance))[:, None]).T @ x + 0.1 * np.eye(len(self.weights))
             self.weights -= np.linalg.solve(curve, x.T @ (weight * (chance - y)) + 0.1 * self.weights)
 
-    def window_odds(self, hashes: np.ndarray, prefixes: np.ndarray, windows: np.ndarray, valid: np.ndarray) -> np.ndarray:
-        projections = self.network.projections(*slots(hashes, prefixes))
+    def window_odds(self, hashes: np.ndarray, spelled: np.ndarray, windows: np.ndarray, valid: np.ndarray) -> np.ndarray:
+        projections = self.network.projections(*slots(hashes, spelled))
         parts = [slice(a, a + WINDOWS_AT_ONCE) for a in range(0, windows.shape[1], WINDOWS_AT_ONCE)]
         return np.concatenate([self.network.scores(projections, windows[:, p], valid[:, p]) for p in parts])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from attrition.llm.language import fit_languages, identify_language
 from attrition.llm.ngrams import labelled_sample, sample_by
 from attrition.llm.quality import fit_quality, score_quality, site_shares
-from attrition.llm.recurrent import GatedNetwork
+from attrition.llm.recurrent import GatedNetwork, word_inputs
 from attrition.llm.toxicity import fit_toxicity, score_toxicity, text_windows, window_starts
 
 ODD = [(None, 5, None), ("", 6, None), ("123 !", 7, "x"), ("long " * 30000, 8, "x"), ("long " * 30000, 8, "x")]
@@ -82,6 +82,28 @@ def test_toxicity(tables, odd):
     assert {r.score for r in score_toxicity(odd, None).collect()} == {0.0}
 
 
+def test_toxicity_without_spaces(spark):
+    """Made-up passages of random Chinese characters; toxic ones hold an invented two-character insult, never at the start."""
+    draw = random.Random(6)
+    rows = []
+    for i in range(750):
+        passage, toxic = [chr(draw.randrange(0x4E00, 0x4E60)) for _ in range(draw.randint(30, 120))], i % 2
+        if toxic:
+            passage.insert(draw.randrange(10, len(passage)), "\u8822\u8d27")
+        rows.append(("".join(passage), toxic))
+    schema = "text string, toxic int"
+    scored = score_toxicity(spark.createDataFrame(rows[600:], schema), fit_toxicity(spark.createDataFrame(rows[:600], schema)))
+    assert scored.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.9
+
+
+def test_long_words_are_read_whole():
+    for word in ("a" * 24, "".join(map(chr, range(97, 123))) * 3, "x" + "\u4e2d\u6587\u5b57" * 30, "\U00020000" * 25 + "yz"):
+        data = word.encode()
+        parts = [bytes(p).rstrip(b"\0") for p in word_inputs(data)[1]]
+        assert {data[i : i + 3] for i in range(len(data) - 2)} <= {p[i : i + 3] for p in parts for i in range(len(p) - 2)}
+        assert all(c in b"\n".join(parts).decode(errors="ignore") for c in word)
+
+
 def test_windows_cover_every_word():
     for count in (0, 1, 16, 31, 32, 33, 100):
         hashes, _, windows, valid, owner = text_windows([b"x", " ".join(map(str, range(count))).encode()])
