@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +47,20 @@ def distinct_lines(df: DataFrame, key=("source_file", "line_no")) -> DataFrame:
     if missing:
         raise ValueError(f"distinct_lines needs the line key columns {missing}")
     return df.distinct()
+
+
+def in_ranges(df: DataFrame, *order, partitions: int | None = None) -> DataFrame:
+    """``df`` dealt by ranges of ``order`` and persisted, with the range's number in ``part``.
+
+    Lets tasks number or sum rows in order, each within its range, and add what the ranges before it
+    hold.  Spark samples the bounds of the ranges, and a plan that joins the result with a table derived
+    from it may do so twice.  So fetch the sums per range first (:func:`fetched`), and join those.  The caller
+    unpersists the result.
+    """
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(parts, *order).withColumn("part", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def fetched(sums: DataFrame) -> DataFrame:
+    """A table of few rows per range as a local one, which no longer depends on where it came from."""
+    return sums.sparkSession.createDataFrame(sums.collect(), sums.schema)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from attrition.operators.common import fetched, in_ranges
+
 # Report rows, in the order each job writes them.
 CSV_LAYOUT = ("Accuracy", "Precision", "Recall", "F1 Score", "TP", "TN", "FP", "FN")
 GENERATED_LAYOUT = ("TP", "TN", "FP", "FN", "Precision", "Recall", "F1 Score")
@@ -117,17 +119,15 @@ def area_under_roc(df: DataFrame, score: str, label: str, partitions: int | None
     per_score = df.groupBy(F.col(score).cast("double").alias("s")).agg(
         F.count_if(y == 1).cast("bigint").alias("pos"), F.count_if(y != 1).cast("bigint").alias("neg")
     )
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = per_score.repartitionByRange(n_parts, "s").withColumn("pid", F.spark_partition_id())
-    ranged = ranged.persist()
+    ranged = in_ranges(per_score, "s", partitions=partitions)
     try:
-        totals = ranged.groupBy("pid").agg(F.sum("neg").alias("part_neg"), F.min("s").alias("part_min"))
+        totals = fetched(ranged.groupBy("part").agg(F.sum("neg").alias("part_neg"), F.min("s").alias("part_min")))
         order = Window.orderBy("part_min").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.select("pid", F.coalesce(F.sum("part_neg").over(order), F.lit(0)).alias("offset"))
-        local = Window.partitionBy("pid").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select("part", F.coalesce(F.sum("part_neg").over(order), F.lit(0)).alias("offset"))
+        local = Window.partitionBy("part").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
         below = ranged.withColumn("neg_below_local", F.coalesce(F.sum("neg").over(local), F.lit(0)))
         # One row per range partition: a bounded broadcast.
-        joined = below.join(F.broadcast(offsets), "pid")
+        joined = below.join(F.broadcast(offsets), "part")
         wins = F.col("pos").cast("double") * (
             (F.col("offset") + F.col("neg_below_local")).cast("double") + F.lit(0.5) * F.col("neg").cast("double")
         )
@@ -144,3 +144,30 @@ def area_under_roc(df: DataFrame, score: str, label: str, partitions: int | None
         [(auc, int(result["positives"]), int(result["negatives"]))],
         "auc double, positives bigint, negatives bigint",
     )
+
+
+def risk_tenths(df: DataFrame, score: str, label: str, key: str) -> DataFrame:
+    """Rows and positives in each tenth of the rows by falling score, 1 the highest.
+
+    Row r of n is in tenth ceil(10 r / n); ties are ordered by a hash of ``key``.  Rows are numbered within
+    ranges of the order, so that no task sorts them all.  ``captured`` is the share of all positives in this
+    tenth and those before it, null if there are none.
+    """
+    spark = df.sparkSession
+    rows = df.select(F.col(score).alias("s"), F.col(label).cast("long").alias("y"), F.xxhash64(key).alias("h"))
+    falling = [F.desc("s"), F.asc("h")]
+    ranged = in_ranges(rows, *falling)
+    try:
+        sizes = fetched(ranged.groupBy("part").agg(F.count("*").alias("size")))
+        before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
+        offsets = sizes.select("part", before.alias("before"), F.sum("size").over(Window.partitionBy()).alias("n"))
+        # One row per range: a bounded broadcast.
+        placed = ranged.withColumn("r", F.row_number().over(Window.partitionBy("part").orderBy(*falling))).join(F.broadcast(offsets), "part")
+        tenth = F.expr("cast((10 * (r + before) + n - 1) div n as int)")
+        counts = placed.groupBy(tenth.alias("tenth")).agg(F.count("*").alias("examples"), F.sum("y").alias("churned")).collect()
+    finally:
+        ranged.unpersist()
+    tenths = spark.createDataFrame(counts, "tenth int, examples bigint, churned bigint").coalesce(1)
+    so_far, every = F.sum("churned").over(Window.orderBy("tenth")), F.sum("churned").over(Window.partitionBy())
+    return tenths.select("tenth", "examples", "churned", (F.col("churned") / F.col("examples")).alias("churn_rate"),
+                         F.try_divide(so_far.cast("double"), every).alias("captured"))

@@ -28,7 +28,6 @@ from attrition.functions.cleaning import binary_label, to_number
 from attrition.operators.extracts import newest_snapshot
 from attrition.operators.metrics import evaluate, metrics_report
 from attrition.operators.model import churn_pipeline, fit_persisted, fit_reported, spread_for_passes
-from attrition.operators.sampling import oversample, rebalance_copies
 from attrition.operators.split import train_test_split
 from attrition.plans.generated import generate_customers
 from attrition.plans.roles import GENERATED_SPEC, ChurnSpec, spec_from_roles
@@ -77,15 +76,13 @@ class ChurnRun:
 
 
 def fit_and_score(df: DataFrame, spec: ChurnSpec, seed: int, classifier=None, keep_cached: bool = False,
-                  scanned: bool = True, rebalance: bool = False) -> ChurnRun:
+                  scanned: bool = True) -> ChurnRun:
     """Clean, split on the key hash, fit on training rows, score test rows.
 
     With ``keep_cached`` the prepared rows are persisted once, spread over the
     cores, and both sides are filters of them: the fit's passes and the
     scoring pass read the cache instead of re-reading and re-parsing the
     source.  The caller then calls ``release`` once its results are computed.
-    ``rebalance`` repeats the churners among the training rows until the classes
-    are about even; the test rows stay as they are.
     ``scanned`` tells that ``df`` comes straight from a scan, not from a shuffle.
     """
     rows = prepare(df, spec)
@@ -94,8 +91,6 @@ def fit_and_score(df: DataFrame, spec: ChurnSpec, seed: int, classifier=None, ke
         cached = (spread_for_passes(rows) if scanned else rows).persist(StorageLevel.MEMORY_AND_DISK)
         rows = cached
     train, test = train_test_split(rows, spec.key, seed)
-    if rebalance:
-        train = oversample(rebalance_copies(train)).drop("copies")
     pipeline = churn_pipeline(spec, classifier=classifier)
     model = fit_reported(pipeline, train) if keep_cached else fit_persisted(pipeline, train)
     scored = model.transform(test)
@@ -104,10 +99,10 @@ def fit_and_score(df: DataFrame, spec: ChurnSpec, seed: int, classifier=None, ke
 
 def churn_report(
     df: DataFrame, spec: ChurnSpec, seed: int, layout: str, out_dir: str | None = None, classifier=None,
-    scanned: bool = True, rebalance: bool = False,
+    scanned: bool = True,
 ) -> DataFrame:
     """Fit, score and reduce to the (Metric, Value) report; written to ``out_dir`` if given."""
-    run = fit_and_score(df, spec, seed, classifier=classifier, keep_cached=True, scanned=scanned, rebalance=rebalance)
+    run = fit_and_score(df, spec, seed, classifier=classifier, keep_cached=True, scanned=scanned)
     try:
         numbers = run.metrics.first()
     finally:
@@ -120,13 +115,13 @@ def churn_report(
 
 
 def keyed_by_text(df: DataFrame, spec: ChurnSpec) -> tuple[DataFrame, ChurnSpec]:
-    """Extract rows with their own text as split key, as a CSV row has no stored key.
+    """Extract rows with a digest of their own text as split key, as a CSV row has no stored key.
 
     The split is then the same for any file layout, and for the stored table of the same rows, and
     repeated lines fall on one side.  A CSV file can't tell empty text from null, so both are null here.
     """
     cells = [F.nullif(F.col(c).cast("string"), F.lit("")).alias(c) for c in tables.EXTRACT_COLUMNS]
-    return df.withColumn("_row", F.to_json(F.struct(*cells))), ChurnSpec(**{**spec.__dict__, "key": ("_row",)})
+    return df.withColumn("_row", F.md5(F.to_json(F.struct(*cells)))), ChurnSpec(**{**spec.__dict__, "key": ("_row",)})
 
 
 def run_extract_job(spark: SparkSession, csv_path: str, roles: DataFrame, out_dir: str | None = EXTRACT_REPORT_DIR) -> DataFrame:
@@ -151,12 +146,6 @@ def churn_report_extract_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn_report(tables.subscriber_rows(spark, base_dir), spec, EXTRACT_SEED, "csv")
 
 
-def churn_report_rebalanced(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The extract table's report for a model trained on about as many churners as others."""
-    spec = spec_from_roles(tables.feature_roles(spark, base_dir))
-    return churn_report(tables.subscriber_rows(spark, base_dir), spec, EXTRACT_SEED, "csv", rebalance=True)
-
-
 def churn_report_generated(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Generated-data job over the ids of the stored generated customers."""
     return run_generated_job(tables.generated_customers(spark, base_dir).select("id"), out_dir=out_dir)

@@ -73,16 +73,6 @@ def test_contract_groups_add_up_to_the_csv_report(spark, base, scratch_dir):
     assert [sum(g[c] for g in groups) for c in ("tn", "fp", "fn", "tp")] == [report[c] for c in ("TN", "FP", "FN", "TP")]
 
 
-def test_rebalanced_training_leaves_test_rows_alone(spark, base):
-    spec = spec_from_roles(tables.feature_roles(spark, base))
-    runs = [churn_report.fit_and_score(tables.subscriber_rows(spark, base), spec, 1234, rebalance=r) for r in (False, True)]
-    assert runs[0].test.exceptAll(runs[1].test).count() == runs[1].test.exceptAll(runs[0].test).count() == 0
-    counts = [dict(r.train.groupBy("label").count().collect()) for r in runs]
-    assert counts[0][0] == counts[1][0] and counts[1][1] > counts[0][1]
-    recalls = [r.metrics.first()["recall"] for r in runs]
-    assert recalls[1] > recalls[0]
-
-
 def test_feature_vectors_have_the_encoded_levels_in_order(spark, base):
     """Each categorical block is the one-hot row of the encoding report, then come the three numbers."""
     widths = {(r["source_file"], r["line_no"], r["column_name"]): r for r in features.one_hot_encode(spark, base).limit(300).collect()}
