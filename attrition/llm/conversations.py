@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from attrition.sources.tables import read_table
 
+# Turns whose hashes are combined together.
 PART_TURNS = 1024
 
 # Chat template of one turn.
@@ -44,10 +45,10 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def render_conversations(turns: DataFrame) -> DataFrame:
-    """The maximal conversations as chat text: conv_id, part, n_turns, text.
+    """The maximal conversations as chat text: conv_id, n_turns, text.
 
-    `turns` has conv_id, turn, role and text; other columns are ignored. A part holds the turns of one
-    range of PART_TURNS turn numbers; most conversations have one. Repeated rows count once. Turns that
+    `turns` has conv_id, turn, role and text; other columns are ignored. A conversation is one text, however
+    many turns it has. Repeated rows count once. Turns that
     share a number are ordered by role and text. A null role is rendered as `unknown`, a null text as
     empty, and a null turn number as 0. Rows without a conv_id belong to no conversation and are left out.
     """
@@ -58,7 +59,7 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     start, middle, end = TEMPLATE.replace("{text}", "{role}").split("{role}")
     rendered = F.transform(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))),
                            lambda t: F.concat(F.lit(start), t["role"], F.lit(middle), t["text"], F.lit(end)))
-    return kept.groupBy("conv_id", F.expr(f"turn div {PART_TURNS}").alias("part")).agg(
+    return kept.groupBy("conv_id").agg(
         F.count("*").alias("n_turns"), F.array_join(rendered, "").alias("text"))
 
 

@@ -21,8 +21,13 @@ def test_equals_direct_comparison(spark, monkeypatch):
         if not any(o[: len(chat)] == chat for o in others):
             expected[c] = "".join(f"<|{role}|>\n{text}<|end|>\n" for role, text in chat)
     df = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string, part string")
-    found = {}
-    for row in sorted(render_conversations(df).collect(), key=lambda r: r.part):
-        found[row.conv_id] = found.get(row.conv_id, "") + row.text
-    assert found == expected
+    found = render_conversations(df).collect()
+    assert len(found) == len(expected) and {r.conv_id: r.text for r in found} == expected
     assert render_conversations(df.limit(0)).count() == 0
+
+
+def test_long_conversation_is_one_text(spark):
+    df = spark.range(1500).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text")
+    rows = render_conversations(df).collect()
+    assert [(r.conv_id, r.n_turns) for r in rows] == [(1, 1500)]
+    assert rows[0].text == "".join(f"<|user|>\n{i}<|end|>\n" for i in range(1500))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -50,3 +51,16 @@ def test_run_and_empty_table(spark, corpus, scratch_dir):
     empty = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, folder).count() == 0
+
+
+def test_columns_named_like_results_stay(spark, corpus):
+    """Documents with columns that the operators also use, and one very long text."""
+    folder = corpus[0]
+    names = ["accepted", "quality_score", "kept", "removed_spans", "n_bytes", "hits", "n_words", "items", "row", "content"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    docs = docs.filter("doc_id < 90").withColumn("text", F.when(F.col("doc_id") == 1, F.expr("array_join(transform(sequence(1, 90000), x -> hex(x * 977)), ' ')")).otherwise(F.col("text")))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, folder)
+        assert found.schema.names == docs.schema.names
+        rows = found.collect()
+        assert len(rows) > 30 and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
