@@ -26,40 +26,55 @@ from attrition.sources.tables import read_table
 PASSAGE_BYTES = 240
 
 
-def same_columns(found: DataFrame, docs: DataFrame) -> DataFrame:
+def wrapped(docs: DataFrame, *inputs: str) -> DataFrame:
+    """The columns an operator reads, beside all others as one: its results then can't replace any of them."""
+    others = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name not in inputs])
+    return docs.select(others.alias("other_columns"), *inputs)
+
+
+def same_columns(found: DataFrame, docs: DataFrame, *inputs: str) -> DataFrame:
     """Documents with the columns they came with; a character count follows its text."""
-    if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return found.select(*[F.col(f"`{name}`") for name in docs.columns])
+    columns = {name: F.col(name) if name in inputs else F.col("other_columns").getField(name) for name in docs.columns}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return found.select(*[value.alias(name) for name, value in columns.items()])
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.
+
+    A null text is judged as an empty one. Repeated rows get equal verdicts, so all or none of them stay.
+    """
     labels = read_table(spark, sf_dir, "labels")
     model = quality.fit_quality(labelled_sample(docs.select("doc_id", "text"), labels, "quality", quality.SAMPLE_ROWS))
-    scored = quality.score_quality(docs, model, host="source", path="lang")
-    return scored.filter("accepted").select(*[F.col(f"`{name}`") for name in docs.columns])
+    inputs = ("text", "source", "lang")
+    scored = quality.score_quality(wrapped(docs, *inputs), model, host="source", path="lang")
+    return same_columns(scored.filter("accepted"), docs, *inputs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, of repeated rows too. Texts without words all stay."""
     return near_duplicates.keep_one_per_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that also stand elsewhere. A text may end up empty."""
-    found = repeated_spans.remove_repeated_spans(docs, length=PASSAGE_BYTES, whole_characters=True)
-    return same_columns(found.withColumn("text", F.col("kept").cast("string")), docs)
+    """Documents without the passages that also stand elsewhere.
+
+    All copies of a passage go, so a text may end up empty, and long repeated rows do. A null text becomes empty.
+    """
+    found = repeated_spans.remove_repeated_spans(wrapped(docs, "text"), length=PASSAGE_BYTES, whole_characters=True)
+    return same_columns(found.withColumn("text", F.col("kept").cast("string")), docs, "text")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of benchmark items."""
+    """Documents without the passages of benchmark items. A null text stays null; repeated rows are cut alike."""
     benchmark = read_table(spark, sf_dir, "benchmark")
-    return same_columns(decontamination.find_benchmark_passages(docs, benchmark, cut=True), docs)
+    found = decontamination.find_benchmark_passages(wrapped(docs, "text"), benchmark, cut=True)
+    return same_columns(found, docs, "text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's tokens in sequences of at most 4096."""
+    """Every document's tokens in sequences of at most 4096. A null or empty text has its end token only."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     return packing.pack_documents(docs.select("doc_id", "text"), path)
 
