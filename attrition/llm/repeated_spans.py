@@ -38,8 +38,9 @@ LENGTH = 400
 GRAM = 64
 BUCKET_LIMIT = 8192
 CHUNK_BYTES = 2_000_000
+PARTS = 8
 
-ANCHORS = "text_key binary, gram long, around long, anchor int, low int, high int"
+ANCHORS = "text_key binary, gram long, around long, anchor int, low int, high int, part int"
 CONTEXTS = "gram long, around long, before int, content binary"
 STARTS = "gram long, around long, firsts array<int>, lasts array<int>"
 
@@ -67,8 +68,9 @@ def anchors_of(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ..
 
 
 def find_anchors(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[pa.RecordBatch]:
+    """The anchors of every text; `part` deals the texts of a common passage out over PARTS tasks."""
     schema = pa.schema([("text_key", pa.binary()), ("gram", pa.int64()), ("around", pa.int64()),
-                        ("anchor", pa.int32()), ("low", pa.int32()), ("high", pa.int32())])
+                        ("anchor", pa.int32()), ("low", pa.int32()), ("high", pa.int32()), ("part", pa.int32())])
     for batch in slices(batches):
         keys, found, counts = [], [], []
         for key, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -79,7 +81,9 @@ def find_anchors(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> I
                 counts.append(len(found[-1][0]))
         if found:
             columns = [np.concatenate(part) for part in zip(*found, strict=True)]
-            text_keys = pa.array(keys, pa.binary()).take(pa.array(np.repeat(np.arange(len(keys)), counts)))
+            owners = np.repeat(np.arange(len(keys)), counts)
+            text_keys = pa.array(keys, pa.binary()).take(pa.array(owners))
+            columns.append(owners % PARTS)
             arrays = [text_keys, *[pa.array(c).cast(f.type) for c, f in zip(columns, list(schema)[1:], strict=True)]]
             yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
@@ -196,6 +200,11 @@ def cut_spans(batches: Iterator[pa.RecordBatch], length: int, whole_characters:
             names=["row", "kept", "spans", "n_bytes"])
 
 
+def for_all_parts(df: DataFrame) -> DataFrame:
+    """Every row once per part, so that a join on `part` too spreads the anchors of one common gram."""
+    return df.withColumn("part", F.explode(F.lit(list(range(PARTS)))))
+
+
 def remove_repeated_spans(df: DataFrame, text: str = "text", length: int = LENGTH, gram: int = GRAM,
                           bucket_limit: int = BUCKET_LIMIT, whole_characters: bool = False) -> DataFrame:
     """All rows of `df`, with the repeated byte spans of `text` found and cut out.
@@ -214,10 +223,10 @@ def remove_repeated_spans(df: DataFrame, text: str = "text", length: int = LENGT
     # Buckets with more than one anchor; `mixed` where surroundings differ.
     buckets = anchors.groupBy("gram").agg(
         F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("mixed")).filter("n > 1").drop("n")
-    repeated = stored(anchors.join(buckets, "gram"), folder, "repeated")
-    classes = repeated.filter("mixed").groupBy("gram", "around").agg(
-        F.count("*").alias("n"), F.min(F.struct("text_key", "anchor", "low", "high")).alias("one"))
-    wanted = classes.select("one.text_key", F.struct("gram", "around", "one.anchor", "one.low", "one.high").alias("a"))
+    repeated = stored(anchors.join(for_all_parts(buckets), ["gram", "part"]), folder, "repeated")
+    classes = stored(repeated.groupBy("gram", "around", "mixed").agg(
+        (F.count("*") > 1).alias("whole"), F.min(F.struct("text_key", "anchor", "low", "high")).alias("one")), folder, "classes")
+    wanted = classes.filter("mixed").select("one.text_key", F.struct("gram", "around", "one.anchor", "one.low", "one.high").alias("a"))
     wanted = wanted.groupBy("text_key").agg(F.collect_list("a").alias("anchors"))
     contexts = texts.join(wanted, "text_key").dropDuplicates(["text_key"]).select("content", "anchors")
     contexts = stored(contexts.mapInPandas(lambda f: cut_contexts(f, length), CONTEXTS), folder, "contexts")
@@ -230,15 +239,13 @@ def remove_repeated_spans(df: DataFrame, text: str = "text", length: int = LENGT
     twice = windows.groupBy("gram", "hash").count().filter("count > 1").drop("count")
     counted = windows.join(twice, ["gram", "hash"]).groupBy("gram", "around").agg(F.collect_list("start").alias("firsts"))
     partly = partly.unionByName(counted.withColumn("lasts", F.col("firsts")))
+
     # A surrounding that occurs twice repeats as a whole, whatever other texts share of it.
-    partly = partly.join(classes.filter("n = 1").select("gram", "around"), ["gram", "around"])
-
-    whole = repeated.join(classes.filter("n = 1").select("gram", "around"), ["gram", "around"], "left_anti")
-    found = whole.select("text_key", F.struct("low", "high").alias("f")).unionByName(
-        repeated.join(partly, ["gram", "around"]).select(
-            "text_key", F.explode(F.arrays_zip("firsts", "lasts")).alias("s"), "anchor").select(
-            "text_key", F.struct((F.col("anchor") + F.col("s.firsts")).alias("low"),
-                                 (F.col("anchor") + F.col("s.lasts")).alias("high")).alias("f")))
+    verdicts = classes.select("gram", "around", "whole").join(partly, ["gram", "around"], "left")
+    parts = F.transform(F.arrays_zip("firsts", "lasts"), lambda s: F.struct(
+        (F.col("anchor") + s["firsts"]).alias("low"), (F.col("anchor") + s["lasts"]).alias("high")))
+    found = repeated.join(for_all_parts(verdicts), ["gram", "around", "part"]).select(
+        "text_key", F.explode(F.when(F.col("whole"), F.array(F.struct("low", "high"))).otherwise(parts)).alias("f"))
     found = found.groupBy("text_key").agg(F.collect_set("f").alias("found"))
 
     rows = nested(df, leave_out=text, text_key=F.unhex(F.md5(content)), content=content).join(found, "text_key", "left")
