@@ -59,6 +59,15 @@ def merge_versions(versions: DataFrame, lines: DataFrame, columns: Sequence[str]
     return dated_versions(known.select(*names).unionByName(lines.select(*names)), columns)
 
 
+def every_month(changes: DataFrame) -> DataFrame:
+    """``changes``, one row per month, with a row of zeros for each month missing between the first and the last."""
+    until = F.coalesce(F.add_months(F.lead("month").over(Window.orderBy("month")), -1), "month")
+    names = [c for c in changes.columns if c != "month"]
+    months = changes.withColumn("until", until).select(
+        *names, F.posexplode(F.expr("sequence(month, until, interval 1 month)")).alias("quiet", "month"))
+    return months.select("month", *[F.when(F.col("quiet") == 0, F.col(c)).otherwise(0).alias(c) for c in names])
+
+
 def base_by_month(df: DataFrame) -> DataFrame:
     """Per calendar month: subscribers at its start, joined, left and at its end, and the churn rate.
 
@@ -70,17 +79,39 @@ def base_by_month(df: DataFrame) -> DataFrame:
     event = lambda month, joined, left: F.struct(F.col(month).alias("month"), F.lit(joined).alias("joined"), F.lit(left).alias("left"))
     events = each.select(F.inline(F.array(event("first", 1, 0), event("end", 0, 1), event("last", 0, 0)))).filter(F.col("month").isNotNull())
     # From here on there is one row per month.
-    changes = events.groupBy("month").agg(F.sum("joined").alias("joined"), F.sum("left").alias("left"))
-    until = F.coalesce(F.add_months(F.lead("month").over(Window.orderBy("month")), -1), "month")
-    months = changes.withColumn("until", until).select(
-        "joined", "left", F.posexplode(F.expr("sequence(month, until, interval 1 month)")).alias("quiet", "month"))
-    months = months.select("month", *[F.when(F.col("quiet") == 0, F.col(c)).otherwise(0).alias(c) for c in ("joined", "left")])
+    months = every_month(events.groupBy("month").agg(F.sum("joined").alias("joined"), F.sum("left").alias("left")))
     closing = F.sum(F.col("joined") - F.col("left")).over(Window.orderBy("month"))
     return months.withColumn("closing", closing).withColumn("opening", F.col("closing") - F.col("joined") + F.col("left")).select(
         "month", "opening", "joined", "left", "closing",
         F.try_divide(F.col("left").cast("double"), F.col("opening") + F.col("joined")).alias("churn_rate"))
 
 
+def charges_by_month(df: DataFrame) -> DataFrame:
+    """Per calendar month: recurring charges at its start and end, and what joined, rose, fell and was lost.
+
+    A subscriber pays the charge of their newest snapshot, also in months without one, until the month of their
+    first 'Yes'.  A missing charge counts as 0.
+    """
+    charge = F.coalesce(F.nanvl("MonthlyCharges", F.lit(0.0)), F.lit(0.0))
+    each = df.filter(F.col("customerID").isNotNull()).groupBy("customerID", utc_month("extracted_at").alias("month")).agg(
+        F.max(F.struct(*SNAPSHOT_ORDER, charge.alias("charge"))).alias("newest"),
+        F.coalesce(F.bool_or(F.col("Churn") == "Yes"), F.lit(False)).alias("yes"))
+    in_order = Window.partitionBy("customerID").orderBy("month")
+    paid = each.withColumn("gone", F.bool_or("yes").over(in_order)).select(
+        "customerID", "month", "gone", F.when(F.col("gone"), 0.0).otherwise(F.col("newest.charge")).alias("charge"))
+    # Once a subscriber has left, both charges are 0, and so are the changes.
+    before = F.lag("charge").over(in_order)
+    change = F.col("charge") - F.col("before")
+    sums = {"joined": F.when(F.col("before").isNull(), F.col("charge")), "raised": F.when(~F.col("gone") & (change > 0), change),
+            "lowered": F.when(~F.col("gone") & (change < 0), -change), "lost": F.when(F.col("gone"), F.col("before"))}
+    changes = paid.withColumn("before", before).groupBy("month").agg(
+        *[F.coalesce(F.sum(value), F.lit(0.0)).alias(name) for name, value in sums.items()])
+    net = F.col("joined") + F.col("raised") - F.col("lowered") - F.col("lost")
+    closing = F.sum(net).over(Window.orderBy("month"))
+    opening = F.coalesce(F.lag("closing").over(Window.orderBy("month")), F.lit(0.0))
+    return every_month(changes).withColumn("closing", closing).select("month", opening.alias("opening"), *sums, "closing")
+
+
 def survival_curve(current: DataFrame, group: str = "Contract") -> DataFrame:
     """Kaplan-Meier estimate of the share still subscribed after each tenure, per ``group``.
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from attrition.operators import extracts as X
 from attrition.operators.binning import TENURE_SPLITS, band
+from attrition.operators.common import distinct_lines
+from attrition.operators.levels import fill_from_neighbours, unify_spellings
 from attrition.plans.roles import spec_from_roles
 from attrition.sources import tables
 from attrition.sources.tables import LINE_KEY
@@ -33,6 +35,13 @@ def extract_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.validate_lines(rows).select(*LINE_KEY, "status", "reason")
 
 
+def clean_categories(lines: DataFrame, roles: DataFrame) -> DataFrame:
+    """Every line once, its categories with one spelling per level and gaps filled from the subscriber's other snapshots."""
+    columns = spec_from_roles(roles).categorical
+    rows = distinct_lines(lines.select(*X.SNAPSHOT_ORDER, "customerID", *columns))
+    return fill_from_neighbours(unify_spellings(rows, columns), columns).select(*LINE_KEY, "customerID", *columns)
+
+
 def extract_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.file_summary(_rows(spark, base_dir).select(*LINE_KEY, "customerID", "Churn", "TotalCharges"))
 
@@ -216,3 +225,25 @@ SELECT customerID, (extracted_at AT TIME ZONE 'UTC')::DATE AS churn_date, tenure
        n::BIGINT AS yes_snapshots
 FROM ranked WHERE rn = 1
 """
+
+
+def _cleanup_sql() -> str:
+    cats = tables.EXTRACT_CATEGORICAL
+    best = ", ".join(
+        f"""l_{c} AS (SELECT lower({c}) AS folded, first({c} ORDER BY n DESC, {c}) AS level
+                     FROM (SELECT {c}, count(*) AS n FROM lines WHERE {c} IS NOT NULL GROUP BY {c}) GROUP BY folded)""" for c in cats)
+    order = "PARTITION BY customerID ORDER BY extracted_at, received_at, source_file, line_no ROWS BETWEEN"
+    filled = ", ".join(
+        f"""CASE WHEN customerID IS NULL THEN {c} ELSE coalesce(last_value({c} IGNORE NULLS) OVER ({order} UNBOUNDED PRECEDING AND CURRENT ROW),
+            first_value({c} IGNORE NULLS) OVER ({order} CURRENT ROW AND UNBOUNDED FOLLOWING)) END AS {c}""" for c in cats)
+    return f"""
+WITH lines AS (SELECT DISTINCT source_file, line_no, extracted_at, received_at, customerID,
+                      {", ".join(f"nullif(trim({c}, ' '), '') AS {c}" for c in cats)} FROM subscriber_rows),
+{best},
+spelt AS (SELECT source_file, line_no, extracted_at, received_at, customerID, {", ".join(f"l_{c}.level AS {c}" for c in cats)}
+          FROM lines {" ".join(f"LEFT JOIN l_{c} ON l_{c}.folded = lower(lines.{c})" for c in cats)})
+SELECT source_file, line_no, customerID, {filled} FROM spelt
+"""
+
+
+EXTRACT_CATEGORY_CLEANUP_SQL = _cleanup_sql()

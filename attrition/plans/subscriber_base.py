@@ -26,6 +26,10 @@ def subscriber_base_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.base_by_month(_rows(spark, base_dir, "customerID", "extracted_at", "Churn"))
 
 
+def recurring_charges_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return S.charges_by_month(_rows(spark, base_dir, "customerID", *SNAPSHOT_ORDER, "MonthlyCharges", "Churn"))
+
+
 def churn_survival_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of current and former subscribers that stayed beyond each tenure, by contract term."""
     return S.survival_curve(current_state(tables.subscriber_rows(spark, base_dir)))
@@ -68,6 +72,23 @@ SELECT month, opening, joined, gone AS "left", opening + joined - gone AS closin
 FROM counts
 """
 
+RECURRING_CHARGES_BY_MONTH_SQL = """
+WITH lines AS (SELECT *, date_trunc('month', (extracted_at AT TIME ZONE 'UTC'))::DATE AS month,
+                      CASE WHEN isnan(MonthlyCharges) THEN 0 ELSE coalesce(MonthlyCharges, 0) END AS charge
+               FROM subscriber_rows WHERE customerID IS NOT NULL),
+each AS (SELECT customerID, min(month) AS first, min(month) FILTER (WHERE Churn = 'Yes') AS gone FROM lines GROUP BY ALL),
+months AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM lines),
+ends AS (SELECT m.month, customerID, first(charge ORDER BY extracted_at DESC, received_at DESC, source_file DESC, line_no DESC) AS charge
+         FROM months m JOIN lines l ON l.month <= m.month GROUP BY ALL),
+paid AS (SELECT month, customerID, first, gone, CASE WHEN month >= gone THEN 0 ELSE charge END AS now FROM ends JOIN each USING (customerID)),
+moves AS (SELECT *, coalesce(lag(now) OVER (PARTITION BY customerID ORDER BY month), 0) AS before FROM paid)
+SELECT month, sum(before) AS opening, coalesce(sum(now) FILTER (WHERE first = month), 0) AS joined,
+       coalesce(sum(now - before) FILTER (WHERE first < month AND gone IS DISTINCT FROM month AND now > before), 0) AS raised,
+       coalesce(sum(before - now) FILTER (WHERE first < month AND gone IS DISTINCT FROM month AND now < before), 0) AS lowered,
+       coalesce(sum(before) FILTER (WHERE gone = month), 0) AS lost, sum(now) AS closing
+FROM moves GROUP BY month
+"""
+
 CHURN_SURVIVAL_CURVE_SQL = """
 WITH newest AS (SELECT * FROM subscriber_rows WHERE customerID IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY customerID ORDER BY extracted_at DESC, received_at DESC, source_file DESC, line_no DESC) = 1),

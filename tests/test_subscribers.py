@@ -3,9 +3,16 @@
 import random
 from datetime import datetime, timedelta
 
+import pytest
+
 from attrition.operators.drift import number_drift
 from attrition.operators.metrics import area_under_roc, risk_tenths
+from attrition.operators.levels import fill_from_neighbours, unify_spellings
+from attrition.plans import extract_reports, subscriber_base
+from attrition.sources import tables
 from attrition.sources.sinks import read_versions, upsert_versions
+from tests.conftest import data_dir
+from tests.sqlcheck import assert_same
 
 DAY = datetime(2025, 1, 1)
 LINES = "customerID string, extracted_at timestamp, received_at timestamp, source_file string, line_no long, plan string"
@@ -67,3 +74,22 @@ def test_number_drift_is_the_greatest_gap(spark):
                 continue
             share = lambda v, x: sum(a <= x for a in v) / len(v)
             assert abs(row.drift - max(abs(share(values[m], x) - share(values[None], x)) for x in values[m][::7] + values[None])) < 2 / len(values[m])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_charges_and_categories_match_sql(spark, scale):
+    base = data_dir(scale)
+    charges = subscriber_base.recurring_charges_by_month(spark, base)
+    assert_same(charges, base, subscriber_base.RECURRING_CHARGES_BY_MONTH_SQL, digits=4)
+    cleaned = extract_reports.clean_categories(tables.subscriber_rows(spark, base), tables.feature_roles(spark, base))
+    assert_same(cleaned, base, extract_reports.EXTRACT_CATEGORY_CLEANUP_SQL)
+
+
+def test_levels_get_one_spelling_and_gaps_a_neighbour(spark):
+    """Spaces, case, ties, and gaps at either end; rows without a subscriber keep theirs."""
+    plans = [("x", None), ("x", " fibre"), ("x", "  "), ("x", "DSL"), ("y", None), (None, None), (None, "Fibre"), (None, "Fibre "), ("z", "dsl")]
+    rows = [line(customer, day, plan) for day, (customer, plan) in enumerate(plans)]
+    once = fill_from_neighbours(unify_spellings(spark.createDataFrame(rows, LINES), ["plan"]), ["plan"])
+    assert [r.plan for r in once.orderBy("line_no").collect()] == ["Fibre", "Fibre", "Fibre", "DSL", None, None, "Fibre", "Fibre", "DSL"]
+    again = fill_from_neighbours(unify_spellings(once, ["plan"]), ["plan"])
+    assert sorted(map(str, again.select(*once.columns).collect())) == sorted(map(str, once.collect()))
