@@ -49,17 +49,6 @@ def current_state(df: DataFrame) -> DataFrame:
     return snap.select(*CURRENT_STATE_COLUMNS)
 
 
-def merge_current_state(state: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert ``updates`` (raw lines) into a current-state table.
-
-    Because the choice is a max, merging in any order or more than once
-    gives the same table; a late line never replaces a newer snapshot.
-    """
-    cols = list(CURRENT_STATE_COLUMNS) + ["received_at"]
-    both = state.select(*cols).unionByName(updates.select(*cols))
-    return newest_snapshot(both).select(*cols)
-
-
 def line_copies(df: DataFrame, columns=None) -> DataFrame:
     """One row per line with ``copies``, the times it was read.
 
