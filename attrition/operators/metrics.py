@@ -146,6 +146,21 @@ def area_under_roc(df: DataFrame, score: str, label: str, partitions: int | None
     )
 
 
+def area_under_roc_by(df: DataFrame, groups: list[str], margin: str, label: str, step: float = 0.001) -> DataFrame:
+    """AUC of every group at once, from log-odds rounded to ``step``; equal ones count half.
+
+    Rows are counted per group and rounded value before any shuffle, and log-odds beyond 40 count as 40.
+    So a group has at most 80 / ``step`` counts, whatever its size.  ``auc`` is null where a label is absent.
+    """
+    level = F.round(F.greatest(F.least(F.col(margin), F.lit(40.0)), F.lit(-40.0)) / step).alias("level")
+    y = F.col(label).cast("int")
+    counts = df.groupBy(*groups, level).agg(F.count_if(y == 1).cast("double").alias("pos"), F.count_if(y != 1).cast("double").alias("neg"))
+    lower = Window.partitionBy(*groups).orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
+    wins = F.col("pos") * (F.coalesce(F.sum("neg").over(lower), F.lit(0.0)) + F.col("neg") / 2)
+    return counts.withColumn("wins", wins).groupBy(*groups).agg(
+        F.try_divide(F.sum("wins"), F.sum("pos") * F.sum("neg")).alias("auc"))
+
+
 def risk_tenths(df: DataFrame, score: str, label: str, key: str) -> DataFrame:
     """Rows and positives in each tenth of the rows by falling score, 1 the highest.
 
