@@ -7,7 +7,11 @@ their weights and never visited, so that a dense group costs no more than its ce
 
 A task builds a cover tree of its cell: nested levels of centres with halving radii. Two trees are
 walked together, level by level. A pair of nodes is dropped when its centres are farther apart than both
-covering radii and the threshold allow, and the pairs left at the last level are the exact result.
+covering radii and the threshold allow. The points of the pairs left at the last level are compared by matrix
+products, which gives the exact result. Points that lie apart from all centres share a node, as single nodes
+could not be dropped sooner than they are compared.
+
+Of two cells only one receives visitors from the other, and counts the links of both sides.
 """
 
 from __future__ import annotations
@@ -25,9 +29,11 @@ from attrition.llm.near_duplicates import by_key
 from attrition.sources.tables import read_table
 
 COSINE = 0.93
-CELL_ROWS = 2000
+CELL_ROWS = 10_000
 RADII = (1.0, 0.5, 0.25, 0.125)
-PAIRS_AT_ONCE = 200_000
+# Nodes up to this size are not divided, and this many rows of a larger one are tried as centres.
+LEAF_ROWS, CENTRES = 256, 64
+PAIRS_AT_ONCE = 2_000_000
 # Far below any distance that matters, and above the rounding errors of distances. Those are largest between
 # nearly equal vectors: a cosine is off by some 1e-15, and a distance, as its root, by some 1e-7.
 MARGIN = 1e-6
@@ -39,56 +45,64 @@ def unit_vectors(vectors: pd.Series) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
+def divided(points: np.ndarray, rows: np.ndarray, radius: float) -> list[np.ndarray]:
+    """Rows in groups within `radius` of a centre, the centre first, and last the rows that lie apart.
+
+    Groups too small for a matrix product of their own stay with the rows that lie apart.
+    """
+    centres: list[int] = []
+    among = points[rows[:CENTRES]] @ points[rows[:CENTRES]].T
+    for i in range(len(among)):
+        if not centres or among[i, centres].max() < 1 - radius**2 / 2:
+            centres.append(i)
+    products = points[rows] @ points[rows[centres]].T
+    owner = np.where(products.max(axis=1) >= 1 - radius**2 / 2, products.argmax(axis=1), -1)
+    owner[centres] = np.arange(len(centres))
+    sizes = np.bincount(owner[owner >= 0], minlength=len(centres))
+    owner[(owner >= 0) & (sizes[owner] < LEAF_ROWS // 4)] = -1
+    groups = [np.concatenate([[c], np.setdiff1d(np.flatnonzero(owner == i), [c])]) for i, c in enumerate(centres)
+              if owner[c] == i]
+    return [rows[g] for g in (*groups, np.flatnonzero(owner == -1)) if len(g)]
+
+
 class CoverTree:
-    """Levels of (first, last, radius) over points in tree order; a node's centre is its first point."""
+    """Levels of nodes (first, last) over points in tree order, with their radii; a node's centre is its first point."""
 
     def __init__(self, points: np.ndarray):
-        order, nodes = np.arange(len(points)), [(0, len(points))]
+        nodes = [np.arange(len(points))]
         self.levels: list[np.ndarray] = []
         for radius in RADII:
-            divided = []
-            for first, last in nodes:
-                rest, at = order[first:last].copy(), first
-                while len(rest):
-                    near = np.linalg.norm(points[rest] - points[rest[0]], axis=1) <= radius
-                    near[0] = True
-                    size = int(near.sum())
-                    order[at : at + size] = rest[near]
-                    divided.append((at, at + size))
-                    rest, at = rest[~near], at + size
-            nodes = divided
-            self.levels.append(np.array(nodes, dtype=np.int64).reshape(-1, 2))
-        self.levels.append(np.stack([np.arange(len(points)), np.arange(1, len(points) + 1)], axis=1))
-        self.order, self.points = order, points[order]
-        self.radii = [np.array([np.linalg.norm(self.points[a:b] - self.points[a], axis=1).max() for a, b in level])
-                      for level in self.levels[:-1]] + [np.zeros(len(points))]
+            nodes = [part for rows in nodes for part in (divided(points, rows, radius) if len(rows) > LEAF_ROWS else [rows])]
+            ends = np.cumsum([len(rows) for rows in nodes])
+            self.levels.append(np.stack([np.concatenate([[0], ends[:-1]]), ends], axis=1))
+        self.order = np.concatenate(nodes)
+        self.points = points[self.order]
+        self.radii = [np.array([np.sqrt(max(0, 2 - 2 * (self.points[a:b] @ self.points[a]).min())) for a, b in level])
+                      for level in self.levels]
         self.children = [np.searchsorted(below[:, 0], level) for level, below in zip(self.levels, self.levels[1:], strict=False)]
 
 
 def node_pairs(a: CoverTree, b: CoverTree, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of points, as positions in tree order, whose cosine reaches the threshold."""
     reach = np.sqrt(2 - 2 * cosine) + MARGIN
-    grid = np.indices((len(a.levels[0]), len(b.levels[0]))).reshape(2, -1)
-    stack = [(0, grid[0], grid[1])]
-    while stack:
-        level, left, right = stack.pop()
-        if len(left) > PAIRS_AT_ONCE:
-            half = len(left) // 2
-            stack += [(level, left[:half], right[:half]), (level, left[half:], right[half:])]
-            continue
+    left, right = np.indices((len(a.levels[0]), len(b.levels[0]))).reshape(2, -1)
+    for level in range(len(RADII)):
         products = np.einsum("ij,ij->i", a.points[a.levels[level][left, 0]], b.points[b.levels[level][right, 0]])
-        if level == len(RADII):
-            near = products >= cosine
-            yield left[near], right[near]
-            continue
-        distance = np.sqrt(np.maximum(0, 2 - 2 * products))
-        near = distance <= a.radii[level][left] + b.radii[level][right] + reach
-        left, right = a.children[level][left[near]], b.children[level][right[near]]
-        wide, high = left[:, 1] - left[:, 0], right[:, 1] - right[:, 0]
-        counts = wide * high
+        near = np.sqrt(np.maximum(0, 2 - 2 * products)) <= a.radii[level][left] + b.radii[level][right] + reach
+        left, right = left[near], right[near]
+        if level == len(RADII) - 1:
+            break
+        one, other = a.children[level][left], b.children[level][right]
+        high = other[:, 1] - other[:, 0]
+        counts = (one[:, 1] - one[:, 0]) * high
         step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         by = np.repeat(high, counts)
-        stack.append((level + 1, np.repeat(left[:, 0], counts) + step // by, np.repeat(right[:, 0], counts) + step % by))
+        left, right = np.repeat(one[:, 0], counts) + step // by, np.repeat(other[:, 0], counts) + step % by
+    for (first, last), (start, end) in zip(a.levels[-1][left], b.levels[-1][right], strict=True):
+        rows = max(1, PAIRS_AT_ONCE // (end - start))
+        for at in range(first, last, rows):
+            one, other = np.nonzero(a.points[at : min(at + rows, last)] @ b.points[start:end].T >= cosine)
+            yield one + at, other + start
 
 
 def nearest_pivot(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,7 +132,9 @@ def visits(frames: Iterator[pd.DataFrame], cosine: float) -> Iterator[pd.DataFra
             near &= distance <= radii + reach + MARGIN
             near[np.arange(len(rows)), home] = False
             inside = near & (between + radii[home][:, None] + radii <= reach - MARGIN)
-            row, cell = np.nonzero(near & ~inside)
+            # Each two cells meet once: in the higher one if their numbers add up to an even number, else in the lower.
+            to, own_cell = np.array(numbers), rows["cell"].to_numpy()[:, None]
+            row, cell = np.nonzero(near & ~inside & ((to > own_cell) == ((to + own_cell) % 2 == 0)))
             counted = inside @ weights
             kept = rows[["key", "node", "vector", "weight"]]
             yield kept.assign(cell=rows["cell"], visitor=False, counted=counted, link=None)
@@ -128,20 +144,20 @@ def visits(frames: Iterator[pd.DataFrame], cosine: float) -> Iterator[pd.DataFra
 
 
 def cell_links(frames: Iterator[pd.DataFrame], cosine: float) -> Iterator[pd.DataFrame]:
-    """Per home row the weight of its links, and links that connect what is connected in the cell."""
+    """Per row the weight of its links in the cell, and links that connect what is connected in the cell."""
     place, homes = None, []
 
     def counts(home):
         return pd.DataFrame({"a": home["nodes"], "b": home["nodes"], "n_links": home["counts"]})
 
-    for chunk in by_key(frames, "place", 4 * CELL_ROWS):
+    for chunk in by_key(frames, "place", 2 * CELL_ROWS):
         if place != chunk["place"].iloc[0]:
             yield from map(counts, homes)
             place, homes = chunk["place"].iloc[0], []
         for visitor, rows in chunk.groupby("visitor"):
             tree = CoverTree(unit_vectors(rows["vector"]))
             new = {"tree": tree, "nodes": rows["node"].to_numpy()[tree.order], "weights": rows["weight"].to_numpy()[tree.order],
-                   "counts": (rows["counted"] + rows["weight"] - 1).to_numpy()[tree.order]}
+                   "counts": (rows["counted"] + (0 if visitor else rows["weight"] - 1)).to_numpy()[tree.order]}
             if not visitor:
                 homes.append(new)
             for home in homes:
@@ -152,12 +168,14 @@ def cell_links(frames: Iterator[pd.DataFrame], cosine: float) -> Iterator[pd.Dat
                     if home is new:
                         left, right = left[left != right], right[left != right]
                     home["counts"] += np.bincount(left, new["weights"][right], len(home["nodes"])).astype(np.int64)
-                    if home is not new and not visitor:
+                    if home is not new:
                         new["counts"] += np.bincount(right, home["weights"][left], len(new["nodes"])).astype(np.int64)
                     root = joined(root, left, right + shift)
                 names = home["nodes"] if home is new else np.concatenate([home["nodes"], new["nodes"]])
                 moved = np.flatnonzero(root[: len(names)] != np.arange(len(names)))
                 yield pd.DataFrame({"a": names[moved], "b": names[root[moved]], "n_links": 0})
+            if visitor:
+                yield counts(new)
     yield from map(counts, homes)
 
 
@@ -212,12 +230,14 @@ def link_embeddings(df: DataFrame, vector: str = "embedding", label: str = "labe
         lambda f: visits(f, cosine), f"key string, {columns.replace('key string, ', '')}, cell int, visitor boolean, counted long, link string"), folder, "placed")
 
     work = placed.filter("link is null").select(F.concat_ws("/", "key", "cell").alias("place"), "visitor", "node", "vector", "weight", "counted")
-    found = stored(work.repartition("place").sortWithinPartitions("place", "visitor").mapInPandas(
+    # A given number of partitions keeps Spark from joining cells that are small but take long.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = stored(work.repartition(parts, "place").sortWithinPartitions("place", "visitor").mapInPandas(
         lambda f: cell_links(f, cosine), "a string, b string, n_links long"), folder, "links")
     links = found.filter("a != b").select("a", "b").unionByName(
         placed.filter("link is not null").select(F.col("node").alias("a"), F.col("link").alias("b")))
     groups = connected_components(links)
-    counts = found.filter("a = b").select(F.col("a").alias("node"), "n_links")
+    counts = found.filter("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
     rooted = nodes.select("node", "id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("id").alias("component"))
     result = rooted.join(smallest, "root").join(counts, "node").select("node", "n_links", "component")

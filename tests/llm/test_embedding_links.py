@@ -1,10 +1,11 @@
 """Embedding links against all cosines computed at once."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from attrition.llm import embedding_links
-from attrition.llm.embedding_links import link_embeddings
+from attrition.llm.embedding_links import CoverTree, link_embeddings, visits
 
 
 def brute_force(rows, cosine):
@@ -57,6 +58,26 @@ def test_links_all_rescaled_copies(spark, monkeypatch, kind):
     assert {(r.n_links, r.component_id - 300 * r.label) for r in found} == {(299, 0)}
 
 
+def test_scattered_vectors_share_nodes():
+    """Made-up vectors without any structure are compared by a few large products, not one by one."""
+    points = np.random.default_rng(3).normal(size=(3000, 64))
+    tree = CoverTree(points / np.linalg.norm(points, axis=1, keepdims=True))
+    assert sorted(tree.order) == list(range(3000))
+    assert max(map(len, tree.levels)) < 30
+
+
+def test_two_cells_meet_once():
+    """Made-up vectors in five cells: of two cells only one is visited from the other."""
+    points = np.random.default_rng(4).normal(size=(200, 16))
+    cells = [(i, 2.0, 40, str(i), points[i].tolist()) for i in range(5)]
+    rows = pd.DataFrame({"key": "a", "node": [str(i) for i in range(200)], "vector": list(points), "weight": 1,
+                         "cell": np.arange(200) % 5, "cells": [cells] * 200})
+    seen = pd.concat(visits(iter([rows]), 0.5))
+    seen = seen[seen["visitor"]]
+    ways = set(zip(seen["node"].astype(int) % 5, seen["cell"], strict=True))
+    assert ways and not ways & {(b, a) for a, b in ways}
+
+
 def test_odd_tables(spark):
     rows = [(None, [1.0, 0.0], 1), (4, [1.0, 0.0], 1), (4, [1.0, 0.0], 1)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").selectExpr("*", "1 as node", "2 as kept")
