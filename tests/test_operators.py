@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from attrition.functions.cleaning import binary_label, to_number
 from attrition.functions.keyed import keyed_uniform
-from attrition.operators import quantiles
+from attrition.operators import model, quantiles
 from attrition.operators.extracts import newest_snapshot, quarantine_reason
 from attrition.operators.features import MedianImputer, string_index_table
 from attrition.operators.metrics import area_under_roc, confusion_counts, metrics_report, score_bins, with_ratios
@@ -309,3 +309,20 @@ def test_features_are_computed_once_for_all_steps_of_a_fit(spark):
     model = fit_reported(Pipeline(stages=stages), rows)
     assert _Steps.seen == [(["features", "label"], True)]
     assert model.transform(rows).columns == ["tenure", "label", "features"]
+
+
+class _Parts(Estimator, HasFeaturesCol):
+    """A made-up classifier that only notes how many rows each task gives it."""
+
+    seen: list = []
+
+    def _fit(self, dataset):
+        self.seen.append([r["count"] for r in dataset.groupBy(F.spark_partition_id()).count().collect()])
+        return SQLTransformer(statement="SELECT * FROM __THIS__")
+
+
+def test_no_task_reads_most_rows_of_a_large_fit(spark, monkeypatch):
+    monkeypatch.setattr(model, "PART_ROWS", 100)
+    rows = spark.range(2000).select((F.col("id") % 3).cast("double").alias("tenure"), (F.col("id") % 2).cast("int").alias("label")).coalesce(1)
+    fit_reported(Pipeline(stages=[VectorAssembler(inputCols=["tenure"], outputCol="features"), _Parts()]), rows)
+    assert sum(_Parts.seen[0]) == 2000 and max(_Parts.seen[0]) < 200
