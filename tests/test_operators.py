@@ -11,9 +11,11 @@ from datetime import datetime
 import numpy as np
 import pytest
 from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasFeaturesCol
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -23,7 +25,7 @@ from attrition.operators import model, quantiles
 from attrition.operators.extracts import newest_snapshot, quarantine_reason
 from attrition.operators.features import MedianImputer, string_index_table
 from attrition.operators.metrics import area_under_roc, confusion_counts, metrics_report, score_bins, with_ratios
-from attrition.operators.model import churn_pipeline, fit_reported, logistic_classifier
+from attrition.operators.model import churn_pipeline, fit_reported, logistic_classifier, penalised_logistic_regression, validation_scores
 from attrition.operators.sampling import inject_missing
 from attrition.operators.split import split_side
 from attrition.plans.roles import ChurnSpec
@@ -326,3 +328,27 @@ def test_no_task_reads_most_rows_of_a_large_fit(spark, monkeypatch):
     rows = spark.range(2000).select((F.col("id") % 3).cast("double").alias("tenure"), (F.col("id") % 2).cast("int").alias("label")).coalesce(1)
     fit_reported(Pipeline(stages=[VectorAssembler(inputCols=["tenure"], outputCol="features"), _Parts()]), rows)
     assert sum(_Parts.seen[0]) == 2000 and max(_Parts.seen[0]) < 200
+
+
+class _Counted(Estimator):
+    """Made-up feature learning that counts its fits."""
+
+    fits = 0
+
+    def _fit(self, dataset):
+        _Counted.fits += 1
+        return VectorAssembler(inputCols=["x"], outputCol="features")
+
+
+def test_settings_of_a_fold_share_its_features_and_score_as_in_cross_validation(spark):
+    rows = spark.range(600).select(
+        (F.col("id") % 3).cast("int").alias("fold"), keyed_uniform(1, "x", "id").alias("x"), keyed_uniform(1, "noise", "id").alias("noise"))
+    rows = rows.select("fold", "x", (F.col("x") + F.col("noise") > 1).cast("int").alias("label")).persist()
+    classifier, evaluator = penalised_logistic_regression(), BinaryClassificationEvaluator()
+    grid = ParamGridBuilder().addGrid(classifier.regParam, [0.0, 0.1]).build()
+    got = validation_scores(rows, F.col("fold"), 3, [_Counted()], classifier, grid, evaluator)
+    assert _Counted.fits == 3
+    whole = Pipeline(stages=[_Counted(), classifier])
+    known = CrossValidator(estimator=whole, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", numFolds=3).fit(rows)
+    assert got == pytest.approx(known.avgMetrics, abs=1e-9)
+    rows.unpersist()
