@@ -36,10 +36,19 @@ MISSING_ID, BAD_LABEL, BAD_TOTAL = "missing_id", "bad_label", "bad_total"
 
 
 def newest_snapshot(df: DataFrame, columns=None, key: str = "customerID") -> DataFrame:
-    """One row per non-null ``key``: the line that is newest by :data:`SNAPSHOT_ORDER`."""
+    """One row per non-null ``key``: the line that is newest by :data:`SNAPSHOT_ORDER`.
+
+    A maximum over texts makes Spark sort its rows, and spill them where a task reads millions.  So older
+    lines are dropped first, by the newest extraction time per ``key``, which needs no sort.
+    """
     keep = [c for c in (columns or df.columns) if c != key and c not in SNAPSHOT_ORDER]
     packed = F.struct(*[F.col(c) for c in SNAPSHOT_ORDER], *[F.col(c) for c in keep])
-    newest = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max(packed).alias("_s"))
+    lines = df.filter(F.col(key).isNotNull())
+    times = lines.groupBy(F.col(key).alias("_key")).agg(F.max("extracted_at").alias("_last"))
+    # Keys and times compress so well that Spark would take millions of them for a table small enough to broadcast.
+    last_lines = lines.join(
+        times.hint("shuffle_hash"), (F.col(key) == F.col("_key")) & F.col("extracted_at").eqNullSafe(F.col("_last")), "left_semi")
+    newest = last_lines.groupBy(key).agg(F.max(packed).alias("_s"))
     return newest.select(key, *[F.col(f"_s.{c}").alias(c) for c in (*SNAPSHOT_ORDER, *keep)])
 
 

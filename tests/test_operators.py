@@ -200,6 +200,19 @@ def test_newest_snapshot_ignores_arrival_order_and_late_files(spark):
     assert again == got
 
 
+def test_newest_snapshot_sorts_no_older_lines(spark):
+    # Made-up subscribers. Some lines have no extraction time, and some share the newest one.
+    t = lambda d: datetime(2025, 1, d)
+    rows = [("c1", "a.csv", n, t(1 + n % 9), t(10), f"line {n}") for n in range(40)]
+    rows += [("c2", "a.csv", 50, None, t(2), "early"), ("c2", "b.csv", 1, None, t(3), "late")]
+    schema = "customerID string, source_file string, line_no long, extracted_at timestamp, received_at timestamp, v string"
+    newest = newest_snapshot(spark.createDataFrame(rows, schema))
+    assert {r["customerID"]: r["v"] for r in newest.collect()} == {"c1": "line 35", "c2": "late"}
+    plan = newest._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+    drops_older = next((i for i, step in enumerate(plan) if "Join" in step), 0)
+    assert drops_older and not any("Sort" in step for step in plan[drops_older:])
+
+
 def test_quarantine_rules_in_order(spark):
     rows = [(" ", "Yes", "x"), ("c", "yes", "x"), ("c", "No", "1e3"), ("c", "No", "1,000"), ("c", "Yes", " 12.50 "), ("c", "No", " "), ("c", "No", None)]
     df = spark.createDataFrame(rows, "customerID string, Churn string, TotalCharges string")
