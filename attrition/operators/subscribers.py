@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.cleaning import utc_month
@@ -31,32 +31,63 @@ def snapshots_in_order(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return newest.select("customerID", "extracted_at", *[F.col(f"s.{c}").alias(c) for c in (*later, *columns)])
 
 
+def _packed(columns: Sequence[str]) -> Column:
+    """The text columns as one text, which takes a third less room in a shuffle and compares faster."""
+    return F.to_json(F.array(*columns)).alias("state")
+
+
+def _unpacked(columns: Sequence[str]) -> list[Column]:
+    return [F.col("state")[i].alias(c) for i, c in enumerate(columns)]
+
+
 def dated_versions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Runs of neighbouring snapshots that agree in all ``columns``, one row each.
+    """Runs of neighbouring snapshots that agree in all text ``columns``, one row each.
 
-    ``valid_to`` is the next version's ``valid_from``, null for the newest.  Null equals null.
+    ``valid_to`` is the next version's ``valid_from``, null for the newest.  Null equals null.  Lines are dealt by
+    subscriber before they are sorted, as a scan task may hold more of them than fit its memory.
     """
+    lines = df.filter(F.col("customerID").isNotNull()).select("customerID", *SNAPSHOT_ORDER, _packed(columns))
+    return _runs(lines.repartition("customerID"), columns)
+
+
+def _runs(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Versions of lines with packed columns.  Lines already dealt by subscriber aren't shuffled again."""
     in_order = Window.partitionBy("customerID").orderBy("extracted_at")
-    state = F.struct(*columns)
-    changed = ~state.eqNullSafe(F.lag(state).over(in_order))
-    marked = snapshots_in_order(df, columns).withColumn("changed", changed.cast("int"))
+    changed = ~F.col("state").eqNullSafe(F.lag("state").over(in_order))
+    marked = snapshots_in_order(lines, ["state"]).withColumn("changed", changed.cast("int"))
     versions = marked.withColumn("run", F.sum("changed").over(in_order)).groupBy("customerID", "run").agg(
         F.min("extracted_at").alias("valid_from"), F.count("*").alias("snapshots"),
-        F.min(state).alias("state"), F.collect_list(F.struct(*SNAPSHOT_ORDER)).alias("covered"))
+        F.min("state").alias("state"), F.collect_list(F.struct(*SNAPSHOT_ORDER)).alias("covered"))
     following = F.lead("valid_from").over(Window.partitionBy("customerID").orderBy("run"))
-    return versions.withColumn("valid_to", following).select(*VERSION_COLUMNS, "state.*", "covered")
+    dated = versions.withColumn("valid_to", following).withColumn("state", F.from_json("state", "array<string>"))
+    return dated.select(*VERSION_COLUMNS, *_unpacked(columns), "covered")
 
 
-def merge_versions(versions: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The new versions of all subscribers in ``lines``, given the stored versions.
+def merge_versions(updates: DataFrame, lines: DataFrame, columns: Sequence[str], untouched: Observation) -> DataFrame:
+    """The new versions of all subscribers in ``lines``, given what earlier updates stored.
 
     The versions know the snapshots they cover, so a late line splits, extends or joins them without a
-    look at older lines.  Lines merged before change nothing.
+    look at older lines.  Lines merged before change nothing.  Stored versions, with the number of their update in
+    ``version``, and lines go through one shuffle together, which all later steps keep.  Once the result has been
+    written, ``untouched`` holds how many stored ``versions`` are of subscribers without a line.
     """
-    touched = lines.select("customerID").distinct()
-    known = versions.join(touched, "customerID", "left_semi").select("customerID", *columns, F.inline("covered"))
-    names = ["customerID", *SNAPSHOT_ORDER, *columns]
-    return dated_versions(known.select(*names).unionByName(lines.select(*names)), columns)
+    new = lines.filter(F.col("customerID").isNotNull()).select(
+        "customerID", _packed(columns), F.array(F.struct(*SNAPSHOT_ORDER)).alias("covered"), F.lit(None).cast("int").alias("version"))
+    stored = updates.select("customerID", _packed(columns), "covered", "version")
+    subscriber = Window.partitionBy("customerID")
+    known = stored.unionByName(new).withColumns(
+        {"newest": F.max("version").over(subscriber), "touched": F.bool_or(F.col("version").isNull()).over(subscriber)})
+    known = known.observe(untouched, F.count_if(~F.col("touched")).alias("versions"))
+    current = known.filter(F.col("touched") & (F.col("version").isNull() | (F.col("version") == F.col("newest"))))
+    return _runs(current.select("customerID", "state", F.inline("covered")), columns)
+
+
+def newest_versions(updates: DataFrame) -> DataFrame:
+    """Each subscriber's dated versions, from the newest update that touched them."""
+    columns = [c for c in updates.columns if c not in (*VERSION_COLUMNS, "covered", "version")]
+    newest = F.max("version").over(Window.partitionBy("customerID"))
+    rows = updates.select(*VERSION_COLUMNS, "version", _packed(columns)).withColumn("newest", newest).filter("version = newest")
+    return rows.withColumn("state", F.from_json("state", "array<string>")).select(*VERSION_COLUMNS, *_unpacked(columns))
 
 
 def every_month(changes: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import Observation
 
 from attrition.operators.drift import number_drift
 from attrition.operators.metrics import area_under_roc, risk_tenths
 from attrition.operators.levels import fill_from_neighbours, unify_spellings
+from attrition.operators.subscribers import dated_versions, merge_versions
 from attrition.plans import extract_reports, subscriber_base
 from attrition.sources import tables
 from attrition.sources.sinks import read_versions, upsert_versions
@@ -43,6 +45,26 @@ def test_late_lines_correct_the_versions(spark, scratch_dir):
     assert stored() == [("x", 0, 30, 4, "A"), ("x", 30, None, 1, None), ("y", 5, None, 1, "B")]
 
 
+def test_versions_are_merged_in_one_shuffle_and_older_updates_left_alone(spark, scratch_dir):
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    path, nothing = scratch_dir + "/versions", "received_at IS NULL"
+    lines = spark.createDataFrame([line("x", 0, 'A "1"'), line("x", 1, ""), line("x", 2, None), line("y", 0, "B")], LINES)
+    upsert_versions(lines, path, ["plan"])
+    merged = merge_versions(spark.read.parquet(path), lines, ["plan"], Observation())
+    assert shuffles(dated_versions(lines, ["plan"])) == shuffles(merged) == 1
+    upsert_versions(lines.filter("customerID = 'x'"), path, ["plan"])
+    assert shuffles(read_versions(spark, path)) == 1
+    before = sorted(read_versions(spark, path).collect(), key=str)
+    upsert_versions(lines.filter(nothing), path, ["plan"])
+    assert sorted(read_versions(spark, path).collect(), key=str) == before
+    upsert_versions(lines, path, ["plan"])
+    assert shuffles(read_versions(spark, path)) == 0
+    assert sorted(read_versions(spark, path).collect(), key=str) == before
+    assert [r.plan for r in read_versions(spark, path).orderBy("customerID", "valid_from").collect()] == ['A "1"', "", None, "B"]
+
+
 def test_ranked_scores_equal_a_plain_loop(spark):
     """Many distinct scores over many ranges, and many ties."""
     draw = random.Random(1)
