@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest table a join may broadcast by row count; sides above it are shuffled.
 BROADCAST_MAX_ROWS = 200_000
+# From this many text columns on, packing them for a shuffle is worth the work.
+MANY_TEXTS = 6
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -34,6 +38,17 @@ def small_table(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame
     return df.sparkSession.createDataFrame(rows, df.schema)
 
 
+def packed(columns: Sequence[str]) -> Column:
+    """Text columns as one text, which takes some two thirds of their room in a shuffle."""
+    return F.to_json(F.array(*columns))
+
+
+def unpacked(text: str, columns: Sequence[str]) -> list[Column]:
+    """The columns that :func:`packed` put into ``text``, nulls and empty texts as they were."""
+    values = F.from_json(text, "array<string>")
+    return [values[i].alias(c) for i, c in enumerate(columns)]
+
+
 def distinct_lines(df: DataFrame, key=("source_file", "line_no")) -> DataFrame:
     """One row per line key.
 
@@ -41,12 +56,17 @@ def distinct_lines(df: DataFrame, key=("source_file", "line_no")) -> DataFrame:
     ``distinct`` over the projected columns keeps exactly one row per key.  It
     is a hash aggregate with map-side partial merging, so a heavily repeated
     line never gathers in one task, and no sort is needed.  ``key`` must be
-    among the columns.
+    among the columns.  Where there are many other texts, they travel as one.
     """
     missing = [k for k in key if k not in df.columns]
     if missing:
         raise ValueError(f"distinct_lines needs the line key columns {missing}")
-    return df.distinct()
+    texts = [c for c, kind in df.dtypes if kind == "string" and c not in key]
+    if len(texts) < MANY_TEXTS:
+        return df.distinct()
+    others = [c for c in df.columns if c not in texts]
+    lines = df.select(*others, packed(texts).alias("_texts")).distinct()
+    return lines.select(*others, *unpacked("_texts", texts)).select(*df.columns)
 
 
 def in_ranges(df: DataFrame, *order, partitions: int | None = None) -> DataFrame:

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.cleaning import utc_month
+from attrition.operators.common import packed, unpacked
 from attrition.operators.extracts import SNAPSHOT_ORDER
 
 # Columns of a stored version besides the subscriber's state. `covered` lists its snapshots.
@@ -31,22 +32,13 @@ def snapshots_in_order(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return newest.select("customerID", "extracted_at", *[F.col(f"s.{c}").alias(c) for c in (*later, *columns)])
 
 
-def _packed(columns: Sequence[str]) -> Column:
-    """The text columns as one text, which takes a third less room in a shuffle and compares faster."""
-    return F.to_json(F.array(*columns)).alias("state")
-
-
-def _unpacked(columns: Sequence[str]) -> list[Column]:
-    return [F.col("state")[i].alias(c) for i, c in enumerate(columns)]
-
-
 def dated_versions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Runs of neighbouring snapshots that agree in all text ``columns``, one row each.
 
     ``valid_to`` is the next version's ``valid_from``, null for the newest.  Null equals null.  Lines are dealt by
     subscriber before they are sorted, as a scan task may hold more of them than fit its memory.
     """
-    lines = df.filter(F.col("customerID").isNotNull()).select("customerID", *SNAPSHOT_ORDER, _packed(columns))
+    lines = df.filter(F.col("customerID").isNotNull()).select("customerID", *SNAPSHOT_ORDER, packed(columns).alias("state"))
     return _runs(lines.repartition("customerID"), columns)
 
 
@@ -59,8 +51,8 @@ def _runs(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.min("extracted_at").alias("valid_from"), F.count("*").alias("snapshots"),
         F.min("state").alias("state"), F.collect_list(F.struct(*SNAPSHOT_ORDER)).alias("covered"))
     following = F.lead("valid_from").over(Window.partitionBy("customerID").orderBy("run"))
-    dated = versions.withColumn("valid_to", following).withColumn("state", F.from_json("state", "array<string>"))
-    return dated.select(*VERSION_COLUMNS, *_unpacked(columns), "covered")
+    dated = versions.withColumn("valid_to", following)
+    return dated.select(*VERSION_COLUMNS, *unpacked("state", columns), "covered")
 
 
 def merge_versions(updates: DataFrame, lines: DataFrame, columns: Sequence[str], untouched: Observation) -> DataFrame:
@@ -72,8 +64,8 @@ def merge_versions(updates: DataFrame, lines: DataFrame, columns: Sequence[str],
     written, ``untouched`` holds how many stored ``versions`` are of subscribers without a line.
     """
     new = lines.filter(F.col("customerID").isNotNull()).select(
-        "customerID", _packed(columns), F.array(F.struct(*SNAPSHOT_ORDER)).alias("covered"), F.lit(None).cast("int").alias("version"))
-    stored = updates.select("customerID", _packed(columns), "covered", "version")
+        "customerID", packed(columns).alias("state"), F.array(F.struct(*SNAPSHOT_ORDER)).alias("covered"), F.lit(None).cast("int").alias("version"))
+    stored = updates.select("customerID", packed(columns).alias("state"), "covered", "version")
     subscriber = Window.partitionBy("customerID")
     known = stored.unionByName(new).withColumns(
         {"newest": F.max("version").over(subscriber), "touched": F.bool_or(F.col("version").isNull()).over(subscriber)})
@@ -86,8 +78,8 @@ def newest_versions(updates: DataFrame) -> DataFrame:
     """Each subscriber's dated versions, from the newest update that touched them."""
     columns = [c for c in updates.columns if c not in (*VERSION_COLUMNS, "covered", "version")]
     newest = F.max("version").over(Window.partitionBy("customerID"))
-    rows = updates.select(*VERSION_COLUMNS, "version", _packed(columns)).withColumn("newest", newest).filter("version = newest")
-    return rows.withColumn("state", F.from_json("state", "array<string>")).select(*VERSION_COLUMNS, *_unpacked(columns))
+    rows = updates.select(*VERSION_COLUMNS, "version", packed(columns).alias("state")).withColumn("newest", newest).filter("version = newest")
+    return rows.select(*VERSION_COLUMNS, *unpacked("state", columns))
 
 
 def every_month(changes: DataFrame) -> DataFrame:

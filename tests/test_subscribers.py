@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import Observation
 
+from attrition.operators.common import distinct_lines
 from attrition.operators.drift import number_drift
 from attrition.operators.metrics import area_under_roc, risk_tenths
 from attrition.operators.levels import fill_from_neighbours, unify_spellings
@@ -115,3 +116,11 @@ def test_levels_get_one_spelling_and_gaps_a_neighbour(spark):
     assert [r.plan for r in once.orderBy("line_no").collect()] == ["Fibre", "Fibre", "Fibre", "DSL", None, None, "Fibre", "Fibre", "DSL"]
     again = fill_from_neighbours(unify_spellings(once, ["plan"]), ["plan"])
     assert sorted(map(str, again.select(*once.columns).collect())) == sorted(map(str, once.collect()))
+
+
+def test_packed_texts_come_back_as_they_were(spark):
+    texts = [None, "", " ", 'a"b', "a\\b", "[1,null]", "null", "\u0000\n\t", "é\U0001f600 ", "NaN"]
+    names = [f"c{i}" for i in range(len(texts))]
+    schema = "source_file string, line_no long, " + ", ".join(f"{c} string" for c in names)
+    df = spark.createDataFrame([("f", 1, *texts), ("f", 1, *texts), ("f", 2, *reversed(texts))], schema)
+    assert sorted(map(tuple, distinct_lines(df).collect()), key=str) == [("f", 1, *texts), ("f", 2, *reversed(texts))]
