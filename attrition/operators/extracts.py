@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrition.functions.cleaning import binary_label, is_blank, is_plain_decimal, utc_date, utc_month, hours_between
-from attrition.operators.common import distinct_lines
+from attrition.operators.common import distinct_lines, packed, unpacked
 from attrition.sources.tables import EXTRACT_COLUMNS, LINE_KEY
 
 # Snapshot ordering: newest extraction first, then later delivery, file, line.
@@ -39,17 +39,20 @@ def newest_snapshot(df: DataFrame, columns=None, key: str = "customerID") -> Dat
     """One row per non-null ``key``: the line that is newest by :data:`SNAPSHOT_ORDER`.
 
     A maximum over texts makes Spark sort its rows, and spill them where a task reads millions.  So older
-    lines are dropped first, by the newest extraction time per ``key``, which needs no sort.
+    lines are dropped first, by the newest extraction time per ``key``, which needs no sort.  Other texts
+    travel as one.
     """
     keep = [c for c in (columns or df.columns) if c != key and c not in SNAPSHOT_ORDER]
-    packed = F.struct(*[F.col(c) for c in SNAPSHOT_ORDER], *[F.col(c) for c in keep])
-    lines = df.filter(F.col(key).isNotNull())
+    types = dict(df.dtypes)
+    texts = [c for c in keep if types[c] == "string"]
+    others = [c for c in keep if c not in texts]
+    lines = df.filter(F.col(key).isNotNull()).select(key, *SNAPSHOT_ORDER, *others, packed(texts).alias("_texts"))
     times = lines.groupBy(F.col(key).alias("_key")).agg(F.max("extracted_at").alias("_last"))
     # Keys and times compress so well that Spark would take millions of them for a table small enough to broadcast.
     last_lines = lines.join(
         times.hint("shuffle_hash"), (F.col(key) == F.col("_key")) & F.col("extracted_at").eqNullSafe(F.col("_last")), "left_semi")
-    newest = last_lines.groupBy(key).agg(F.max(packed).alias("_s"))
-    return newest.select(key, *[F.col(f"_s.{c}").alias(c) for c in (*SNAPSHOT_ORDER, *keep)])
+    newest = last_lines.groupBy(key).agg(F.max(F.struct(*SNAPSHOT_ORDER, *others, "_texts")).alias("_s")).select(key, "_s.*")
+    return newest.select(key, *SNAPSHOT_ORDER, *others, *unpacked("_texts", texts)).select(key, *SNAPSHOT_ORDER, *keep)
 
 
 def current_state(df: DataFrame) -> DataFrame:
