@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,12 +15,23 @@ from attrition.operators.common import fetched, in_ranges
 NEGLIGIBLE = 1e-9
 
 
-def category_drift(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def value_counts(rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+    """(column_name, level, value, extract_month, count) of every category and number, in one pass.
+
+    A number is in ``value``, a category in ``level``.  ``rows`` has the columns, numbers as doubles, and
+    ``extract_month``, null for baseline rows.
+    """
+    cell = lambda c, level, value: F.struct(F.lit(c).alias("column_name"), level.alias("level"), value.alias("value"))
+    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
+    cells = [cell(c, F.col(c), no_number) for c in categorical] + [cell(c, no_text, F.nanvl(c, no_number)) for c in numeric]
+    return rows.select("extract_month", F.inline(F.array(*cells))).groupBy("column_name", "level", "value", "extract_month").count()
+
+
+def _category_drift(levels: DataFrame) -> DataFrame:
     """Half the summed difference of level shares between each month and the baseline, per column.
 
-    ``rows`` has the columns and ``extract_month``, null for baseline rows.  Null is a level of its own.
+    ``levels`` are categories counted by :func:`value_counts`.  Null is a level of its own.
     """
-    levels = rows.unpivot("extract_month", list(columns), "column_name", "level").groupBy("column_name", "level", "extract_month").count()
     in_month, at_level = Window.partitionBy("column_name", "extract_month"), Window.partitionBy("column_name", "level")
     shares = levels.withColumn("lines", F.sum("count").over(in_month)).withColumn("share", F.col("count") / F.col("lines"))
     known = F.coalesce(F.max(F.when(F.col("extract_month").isNull(), F.col("share"))).over(at_level), F.lit(0.0))
@@ -29,16 +41,31 @@ def category_drift(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.first("lines").alias("lines"), F.greatest((shared + 1) / 2, F.lit(0.0)).alias("drift"))
 
 
+def drift_by_month(rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+    """(extract_month, column_name, lines, drift) of all columns; ``rows`` is as for :func:`value_counts` and read once."""
+    counts = value_counts(rows, categorical, numeric).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        is_number = F.col("column_name").isin(*numeric)
+        categories = _category_drift(counts.filter(~is_number))
+        # Months times columns: a report, fetched so that the counts can be released.
+        return fetched(categories.unionByName(_number_drift(counts.filter(is_number))))
+    finally:
+        counts.unpersist()
+
+
 def number_drift(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`drift_by_month` of numbers alone."""
+    return _number_drift(value_counts(rows, (), columns))
+
+
+def _number_drift(counts: DataFrame) -> DataFrame:
     """Greatest gap between the cumulative shares of each month and of the baseline, per column.
 
-    ``rows`` is as for :func:`category_drift`, with numbers as doubles; null and NaN are left out.  The gap is
-    greatest at or just before one of the month's values.  Values are counted, then dealt by range, so
-    that each task sums its own range and adds what the ranges before it hold.
+    ``counts`` are numbers counted by :func:`value_counts`; null and NaN are left out.  The gap is
+    greatest at or just before one of the month's values.  Counts are dealt by range, so that each task
+    sums its own range and adds what the ranges before it hold.
     """
-    spark = rows.sparkSession
-    values = rows.unpivot("extract_month", list(columns), "column_name", "value").withColumn("value", F.nanvl("value", F.lit(None)))
-    counts = values.groupBy("column_name", "value", "extract_month").count()
+    spark = counts.sparkSession
     ranged = in_ranges(counts, "column_name", "value")
     try:
         # One row per range, column and month.

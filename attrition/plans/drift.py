@@ -23,8 +23,7 @@ def feature_drift_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = distinct_lines(tables.subscriber_rows(spark, base_dir).select(*LINE_KEY, "extracted_at", *columns))
     baseline = latest_state_rows(spark, base_dir, spec).withColumn("extract_month", F.lit(None).cast("date"))
     rows = prepare(lines.withColumn("extract_month", utc_month("extracted_at")), spec).unionByName(prepare(baseline, spec))
-    return D.category_drift(rows, spec.categorical).unionByName(D.number_drift(rows, spec.numeric)).select(
-        "extract_month", "column_name", "lines", "drift")
+    return D.drift_by_month(rows, spec.categorical, spec.numeric).select("extract_month", "column_name", "lines", "drift")
 
 
 def feature_cross_ranking(spark: SparkSession, base_dir: str) -> DataFrame:

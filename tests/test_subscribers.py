@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Observation
 
 from attrition.operators.common import distinct_lines
-from attrition.operators.drift import number_drift
+from attrition.operators.drift import drift_by_month, number_drift
 from attrition.operators.metrics import area_under_roc, risk_tenths
 from attrition.operators.levels import fill_from_neighbours, unify_spellings
 from attrition.operators.subscribers import dated_versions, merge_versions
@@ -118,6 +118,22 @@ def test_levels_get_one_spelling_and_gaps_a_neighbour(spark):
     assert sorted(map(str, again.select(*once.columns).collect())) == sorted(map(str, once.collect()))
 
 
+def test_drift_report_counts_all_columns_in_one_pass(spark):
+    rows = [(None, "a", 1.0), (None, "a", 2.0), (None, None, float("nan")), ("m1", "a", 2.0), ("m1", "b", None), ("m2", "a", 1.0)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    df = spark.createDataFrame(rows, "extract_month string, plan string, x double").coalesce(1)
+    found = drift_by_month(df.mapInArrow(counted, df.schema), ["plan"], ["x"]).collect()
+    assert read.value == len(rows)
+    assert {(r.extract_month, r.column_name): (r.lines, round(r.drift, 9)) for r in found} == {
+        ("m1", "plan"): (2, 0.5), ("m2", "plan"): (1, round(1 / 3, 9)), ("m1", "x"): (2, 0.5), ("m2", "x"): (1, 0.5)}
+
+
 def test_packed_texts_come_back_as_they_were(spark):
     texts = [None, "", " ", 'a"b', "a\\b", "[1,null]", "null", "\u0000\n\t", "é\U0001f600 ", "NaN"]
     names = [f"c{i}" for i in range(len(texts))]
